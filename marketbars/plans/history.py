@@ -133,3 +133,23 @@ FROM raw_bars WHERE run_date = (SELECT max(run_date) FROM raw_bars)
 HISTORY_AS_OF_RUN_SQL = BUILD_HISTORY_SQL.replace(
     "WHERE \"Date\" >= DATE '2016-01-01'",
     "WHERE \"Date\" >= DATE '2016-01-01' AND run_date <= DATE '2024-06-28'")
+
+
+def over_history_sql(sql: str, history_sql: str = BUILD_HISTORY_SQL) -> str:
+    """Prefix a DuckDB statement with a ``stocks_historical`` CTE of build_history."""
+    head = f"WITH stocks_historical AS ({history_sql})"
+    body = sql.strip()
+    if body[:4].upper() == "WITH":
+        return f"{head}, {body[4:]}"
+    return f"{head} {body}"
+
+
+SCAN_PRICE_HISTORY_SQL = f"""
+SELECT symbol, "Date" AS date, {nan_null('"Open"')} AS open, {nan_null('"High"')} AS high,
+       {nan_null('"Low"')} AS low, {nan_null('"Close"')} AS close, "Volume" AS volume,
+       ingest_seq, run_date
+FROM raw_bars
+WHERE "Date" BETWEEN DATE '2016-01-01' AND (SELECT max(run_date) FROM raw_bars)
+  AND symbol IN (SELECT symbol FROM listing_master WHERE country = 'vietnam'
+                 AND snapshot_date = (SELECT max(snapshot_date) FROM listing_master))
+"""

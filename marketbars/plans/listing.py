@@ -199,3 +199,14 @@ def pages_before(pages: DataFrame, t0=None) -> DataFrame:
     else:
         cut = F.lit(t0).cast("timestamp")
     return pages.where(F.col("fetched_at") < cut)
+
+SYMBOL_UNIVERSE_SQL = """
+SELECT DISTINCT symbol FROM listing_master
+WHERE country = 'vietnam' AND snapshot_date = (SELECT max(snapshot_date) FROM listing_master)
+"""
+
+MISSING_SYMBOLS_SQL = """
+SELECT DISTINCT symbol FROM listing_master
+WHERE country = 'vietnam' AND snapshot_date = (SELECT max(snapshot_date) FROM listing_master)
+  AND symbol NOT IN (SELECT symbol FROM raw_bars)
+"""

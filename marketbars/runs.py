@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from marketbars.plans import analytics, quality, reports
 from marketbars.plans import history as hist_plans
-from marketbars.plans import reports
+from marketbars.plans import listing as listing_plans
 from marketbars.sources.tables import read_listing_master, read_profile_pages, read_raw_bars
 
 
@@ -71,3 +72,141 @@ def stock_price_2nd_latest(spark: SparkSession, folder: str) -> DataFrame:
 def percentage_change_close_latest(spark: SparkSession, folder: str) -> DataFrame:
     h = history(spark, folder)
     return reports.percentage_change_close_latest(h, latest_history_date(h))
+
+
+# ---- listing -------------------------------------------------------------------
+
+
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_plans.build_listing(read_listing_master(spark, folder),
+                                       read_profile_pages(spark, folder))
+
+
+def universe(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_plans.symbol_universe(read_listing_master(spark, folder))
+
+
+def build_listing(spark: SparkSession, folder: str) -> DataFrame:
+    return listing(spark, folder)
+
+
+def extract_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_plans.extract_profiles(read_profile_pages(spark, folder))
+
+
+def symbol_universe(spark: SparkSession, folder: str) -> DataFrame:
+    return universe(spark, folder)
+
+
+def missing_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_plans.missing_symbols(universe(spark, folder), read_raw_bars(spark, folder))
+
+
+def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_plans.listing_changes(read_listing_master(spark, folder))
+
+
+def upsert_listing(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_plans.upsert_listing(read_listing_master(spark, folder),
+                                        read_profile_pages(spark, folder))
+
+
+def backfill_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    master, pages = read_listing_master(spark, folder), read_profile_pages(spark, folder)
+    stored = listing_plans.build_listing(master, listing_plans.pages_before(pages))
+    return listing_plans.backfill_profiles(stored, pages)
+
+
+def scan_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return hist_plans.scan_price_history(read_raw_bars(spark, folder), universe(spark, folder))
+
+
+def scan_symbol_history(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _absent = hist_plans.scan_symbol_history(history(spark, folder), ["HTQ", "ZZZZ9"])
+    return rows
+
+
+# ---- reports over history and listing --------------------------------------------
+
+def total_market_cap_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.total_market_cap_industry(history(spark, folder), listing(spark, folder))
+
+
+def industry_daily_traded_value(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.industry_daily_traded_value(history(spark, folder), listing(spark, folder))
+
+
+def sector_market_cap_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sector_market_cap_yearly(history(spark, folder), listing(spark, folder))
+
+
+def approx_symbols_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_symbols_by_industry(history(spark, folder), listing(spark, folder))
+
+
+def industry_index_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.industry_index_levels(history(spark, folder), listing(spark, folder))
+
+
+# ---- market analytics ----------------------------------------------------------------
+
+def top_movers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_movers_daily(history(spark, folder))
+
+
+def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.market_breadth(history(spark, folder))
+
+
+def sma_crossovers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sma_crossovers(history(spark, folder))
+
+
+def monthly_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_volatility(history(spark, folder))
+
+
+def annual_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.annual_returns(history(spark, folder))
+
+
+def approx_close_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_close_quantiles(history(spark, folder))
+
+
+def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.history_gaps(history(spark, folder))
+
+
+def stale_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.stale_symbols(universe(spark, folder), history(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.late_arrivals(read_raw_bars(spark, folder))
+
+
+def delivery_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.delivery_revisions(read_raw_bars(spark, folder))
+
+
+def bar_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.bar_versions(read_raw_bars(spark, folder))
+
+
+# ---- checks ------------------------------------------------------------------------
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_primary_key(listing(spark, folder), read_raw_bars(spark, folder))
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_key(history(spark, folder), listing(spark, folder))
+
+
+def check_text_width(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_text_width(listing(spark, folder))
+
+
+def validate_raw_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_raw_bars(read_raw_bars(spark, folder))

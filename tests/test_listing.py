@@ -61,8 +61,8 @@ BUILD_LISTING_SQL = """
 WITH snap AS (SELECT * FROM listing_master
               WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_master)
                 AND country = 'vietnam'),
-latest AS (SELECT symbol, arg_max(industry, fetched_at) AS industry,
-                  arg_max(sector, fetched_at) AS sector
+latest AS (SELECT symbol, arg_max_null(industry, fetched_at) AS industry,
+                  arg_max_null(sector, fetched_at) AS sector
            FROM parsed GROUP BY symbol)
 SELECT s.symbol, s.isin, s.name, s.full_name, s.tag, p.industry, p.sector
 FROM snap s LEFT JOIN latest p ON s.symbol = p.symbol

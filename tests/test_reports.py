@@ -12,8 +12,7 @@ from marketbars.sources.tables import read_raw_bars
 from marketbars import schemas
 
 
-def over_history(sql):
-    return f"WITH stocks_historical AS ({H.BUILD_HISTORY_SQL}) {sql}"
+over_history = H.over_history_sql
 
 
 @pytest.fixture(scope="module")
