@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketbars.plans import analytics, quality, reports
+from marketbars.plans import analytics, quality, reports, staging
 from marketbars.plans import history as hist_plans
 from marketbars.plans import listing as listing_plans
+from marketbars.session import new_work_dir
+from marketbars.sources import files as file_sources
 from marketbars.sources.tables import read_listing_master, read_profile_pages, read_raw_bars
 
 
@@ -210,3 +212,38 @@ def check_text_width(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_raw_bars(spark: SparkSession, folder: str) -> DataFrame:
     return quality.validate_raw_bars(read_raw_bars(spark, folder))
+
+
+# ---- staging and publishing ------------------------------------------------------
+
+
+def write_listing_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_listing_csv(listing(spark, folder), new_work_dir(spark, "snapshot"))
+
+
+def write_history_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_history_csv(history(spark, folder), new_work_dir(spark, "snapshot"))
+
+
+def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_snapshots(read_raw_bars(spark, folder), new_work_dir(spark, "snapshots"))
+
+
+def write_symbol_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    h = history(spark, folder)
+    others = [r.symbol for r in h.select("symbol").distinct().where(F.col("symbol") != "HTQ")
+              .orderBy("symbol").limit(2).collect()]
+    stored, _absent = staging.stage_symbol_parquet(
+        h, new_work_dir(spark, "extract"), ["HTQ", *others, "ZZZZ9"], rewrite=["HTQ"])
+    return stored
+
+
+def write_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.listing_appended_twice(spark, listing(spark, folder),
+                                          staging.embedded_database_url())
+
+
+def scan_columns_where(spark: SparkSession, folder: str) -> DataFrame:
+    read_listing_master(spark, folder).createOrReplaceTempView("listing_master")
+    return file_sources.scan_table_columns_where(
+        spark, "listing_master", ["id", "symbol", "name"], "country", "vietnam")
