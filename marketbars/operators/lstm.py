@@ -1,0 +1,242 @@
+"""A small stacked-LSTM regressor in NumPy, trained per symbol inside Spark tasks.
+
+The network is the forecaster's fixed architecture: stacked LSTM layers
+(Hochreiter and Schmidhuber, 1997) with dropout after each, a linear output
+on the last hidden state, mean squared error and Adam (Kingma and Ba, 2015).
+Initialisation follows common practice for this architecture: Glorot-uniform
+input kernels, orthogonal recurrent kernels, zero biases except a forget-gate
+bias of one. Gate order is input, forget, candidate, output.
+"""
+
+from __future__ import annotations
+
+import json
+import zlib
+from dataclasses import asdict, dataclass
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class LSTMConfig:
+    lookback: int = 60
+    units: int = 50
+    layers: int = 3
+    dropout: float = 0.2
+    epochs: int = 100
+    batch_size: int = 32
+    learning_rate: float = 0.001
+    beta1: float = 0.9
+    beta2: float = 0.999
+    epsilon: float = 1e-7
+    loss: str = "mean_squared_error"
+    optimizer: str = "adam"
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), sort_keys=True)
+
+    @staticmethod
+    def from_json(text: str) -> "LSTMConfig":
+        return LSTMConfig(**json.loads(text))
+
+
+def stable_seed(key: str, salt: int = 0) -> int:
+    """A seed that depends only on the key text (not on Python's hash salt)."""
+    return (zlib.crc32(key.encode("utf-8")) ^ salt) & 0x7FFFFFFF
+
+
+def _sigmoid(x):
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
+
+
+def _gate_scale(units: int, dtype) -> np.ndarray:
+    """sigmoid(z) = (1 + tanh(z / 2)) / 2, so one tanh over z * scale serves
+    all four gates; the candidate gate keeps scale 1."""
+    scale = np.full(4 * units, 0.5, dtype=dtype)
+    scale[2 * units:3 * units] = 1.0
+    return scale
+
+
+def _glorot(rng, fan_in, fan_out):
+    limit = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-limit, limit, size=(fan_in, fan_out))
+
+
+def _orthogonal(rng, rows, cols):
+    flat = rng.normal(size=(max(rows, cols), min(rows, cols)))
+    q, r = np.linalg.qr(flat)
+    q = q * np.sign(np.diag(r))
+    return q.T if rows < cols else q
+
+
+def param_shapes(cfg: LSTMConfig) -> list[tuple]:
+    shapes, width = [], 1
+    for _ in range(cfg.layers):
+        shapes += [(width, 4 * cfg.units), (cfg.units, 4 * cfg.units), (4 * cfg.units,)]
+        width = cfg.units
+    return shapes + [(cfg.units, 1), (1,)]
+
+
+def init_params(cfg: LSTMConfig, rng, dtype=np.float32) -> list[np.ndarray]:
+    params, width, u = [], 1, cfg.units
+    for _ in range(cfg.layers):
+        bias = np.zeros(4 * u)
+        bias[u:2 * u] = 1.0
+        params += [_glorot(rng, width, 4 * u), _orthogonal(rng, u, 4 * u), bias]
+        width = u
+    return [np.ascontiguousarray(p, dtype=dtype) for p in params + [_glorot(rng, u, 1), np.zeros(1)]]
+
+
+def flatten(params) -> np.ndarray:
+    return np.concatenate([p.ravel() for p in params])
+
+
+def unflatten(cfg: LSTMConfig, flat, dtype=np.float32) -> list[np.ndarray]:
+    flat, out, at = np.asarray(flat, dtype=dtype), [], 0
+    for shape in param_shapes(cfg):
+        size = int(np.prod(shape))
+        out.append(flat[at:at + size].reshape(shape))
+        at += size
+    if at != flat.size:
+        raise ValueError("weights do not fit the configuration")
+    return out
+
+
+def forward(cfg: LSTMConfig, params, x, rng=None):
+    """x: (batch, steps) -> predictions (batch,) and the cache for backward.
+    Dropout is applied only when ``rng`` is given (training)."""
+    u = cfg.units
+    dtype = params[0].dtype
+    seq = np.ascontiguousarray(x, dtype=dtype)[:, :, None]
+    scale = _gate_scale(u, dtype)
+    sig = np.r_[0:2 * u, 3 * u:4 * u]
+    caches = []
+    for layer in range(cfg.layers):
+        wx, wh, b = params[3 * layer:3 * layer + 3]
+        batch, steps, _ = seq.shape
+        # Time-major layout keeps each step's slice contiguous.
+        proj = np.ascontiguousarray(np.swapaxes(seq @ wx + b, 0, 1)) * scale
+        wh_scaled = wh * scale
+        h = np.zeros((batch, u), dtype=dtype)
+        c = np.zeros((batch, u), dtype=dtype)
+        hs = np.empty((steps, batch, u), dtype=dtype)
+        cs = np.empty((steps, batch, u), dtype=dtype)
+        acts = np.empty((steps, batch, 4 * u), dtype=dtype)
+        for t in range(steps):
+            a = acts[t]
+            np.dot(h, wh_scaled, out=a)
+            a += proj[t]
+            np.tanh(a, out=a)
+            a[:, sig] = 0.5 * a[:, sig] + 0.5
+            c = a[:, u:2 * u] * c + a[:, :u] * a[:, 2 * u:3 * u]
+            h = a[:, 3 * u:] * np.tanh(c)
+            hs[t], cs[t] = h, c
+        hs = np.swapaxes(hs, 0, 1)
+        cs = np.swapaxes(cs, 0, 1)
+        acts = np.swapaxes(acts, 0, 1)
+        out = hs[:, -1] if layer == cfg.layers - 1 else hs
+        mask = None
+        if rng is not None and cfg.dropout > 0:
+            mask = ((rng.random(out.shape) >= cfg.dropout) / (1.0 - cfg.dropout)).astype(dtype)
+            out = out * mask
+        caches.append((seq, hs, cs, acts, mask))
+        seq = out
+    wd, bd = params[-2:]
+    return (seq @ wd + bd)[:, 0], (caches, seq)
+
+
+def backward(cfg: LSTMConfig, params, cache, dy):
+    """Gradients of the loss with respect to every parameter, given dL/dy."""
+    caches, top = cache
+    u = cfg.units
+    grads = [None] * len(params)
+    wd = params[-2]
+    dy = dy.astype(top.dtype)
+    grads[-2] = top.T @ dy[:, None]
+    grads[-1] = np.array([dy.sum()], dtype=top.dtype)
+    dout = dy[:, None] @ wd.T
+    for layer in reversed(range(cfg.layers)):
+        seq, hs, cs, acts, mask = caches[layer]
+        wx, wh, _ = params[3 * layer:3 * layer + 3]
+        if mask is not None:
+            dout = dout * mask
+        batch, steps, width = seq.shape
+        dtype = hs.dtype
+        acts_t = np.swapaxes(acts, 0, 1)
+        cs_t = np.swapaxes(cs, 0, 1)
+        tcs = np.tanh(cs_t)
+        if layer == cfg.layers - 1:
+            dh_seq = np.zeros((steps, batch, u), dtype=dtype)
+            dh_seq[-1] = dout
+        else:
+            dh_seq = np.swapaxes(dout, 0, 1)
+        dz = np.empty((steps, batch, 4 * u), dtype=dtype)
+        dh_next = np.zeros((batch, u), dtype=dtype)
+        dc_next = np.zeros((batch, u), dtype=dtype)
+        zeros = np.zeros((batch, u), dtype=dtype)
+        wh_t = np.ascontiguousarray(wh.T)
+        for t in reversed(range(steps)):
+            a = acts_t[t]
+            i, f, g, o = a[:, :u], a[:, u:2 * u], a[:, 2 * u:3 * u], a[:, 3 * u:]
+            tc = tcs[t]
+            c_prev = cs_t[t - 1] if t > 0 else zeros
+            dh = dh_seq[t] + dh_next
+            dc = dc_next + dh * o * (1.0 - tc * tc)
+            d = dz[t]
+            d[:, :u] = dc * g * i * (1.0 - i)
+            d[:, u:2 * u] = dc * c_prev * f * (1.0 - f)
+            d[:, 2 * u:3 * u] = dc * i * (1.0 - g * g)
+            d[:, 3 * u:] = dh * tc * o * (1.0 - o)
+            dc_next = dc * f
+            dh_next = d @ wh_t
+        dz = np.swapaxes(dz, 0, 1)
+        h_prev = np.concatenate([np.zeros((batch, 1, u), dtype=dtype), hs[:, :-1]], axis=1)
+        flat_dz = dz.reshape(-1, 4 * u)
+        grads[3 * layer] = seq.reshape(-1, width).T @ flat_dz
+        grads[3 * layer + 1] = h_prev.reshape(-1, u).T @ flat_dz
+        grads[3 * layer + 2] = flat_dz.sum(axis=0)
+        dout = dz @ wx.T
+    return grads
+
+
+def mse(cfg: LSTMConfig, params, x, y, chunk: int = 4096) -> float:
+    errs = [forward(cfg, params, x[i:i + chunk])[0].astype(np.float64) - y[i:i + chunk]
+            for i in range(0, len(y), chunk)]
+    e = np.concatenate(errs) if errs else np.zeros(0)
+    return float(np.mean(e * e)) if e.size else float("nan")
+
+
+def train(cfg: LSTMConfig, x: np.ndarray, y: np.ndarray, seed: int,
+          dtype=np.float32) -> tuple[np.ndarray, float]:
+    """Fit on windows x (n, lookback) and labels y (n,); returns flat weights and
+    the final training MSE (without dropout)."""
+    rng = np.random.default_rng(seed)
+    params = init_params(cfg, rng, dtype)
+    x, y = np.asarray(x, dtype=dtype), np.asarray(y, dtype=dtype)
+    m = [np.zeros_like(p) for p in params]
+    v = [np.zeros_like(p) for p in params]
+    step = 0
+    n = len(y)
+    for _ in range(cfg.epochs):
+        order = rng.permutation(n)
+        for start in range(0, n, cfg.batch_size):
+            idx = order[start:start + cfg.batch_size]
+            pred, cache = forward(cfg, params, x[idx], rng)
+            grads = backward(cfg, params, cache, 2.0 * (pred - y[idx]) / len(idx))
+            step += 1
+            scale = cfg.learning_rate * np.sqrt(1 - cfg.beta2 ** step) / (1 - cfg.beta1 ** step)
+            for p, g, mi, vi in zip(params, grads, m, v):
+                mi *= cfg.beta1
+                mi += (1 - cfg.beta1) * g
+                vi *= cfg.beta2
+                vi += (1 - cfg.beta2) * g * g
+                p -= scale * mi / (np.sqrt(vi) + cfg.epsilon)
+    return flatten(params).astype(np.float64), mse(cfg, params, x, y)
+
+
+def predict(cfg: LSTMConfig, weights, x: np.ndarray) -> np.ndarray:
+    params = unflatten(cfg, weights)
+    if len(x) == 0:
+        return np.zeros(0)
+    out = [forward(cfg, params, x[i:i + 4096])[0] for i in range(0, len(x), 4096)]
+    return np.concatenate(out).astype(np.float64)

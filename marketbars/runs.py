@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketbars.plans import analytics, quality, reports, staging
+from marketbars.operators.lstm import LSTMConfig
+from marketbars.plans import analytics, forecast, quality, reports, staging
 from marketbars.plans import history as hist_plans
 from marketbars.plans import listing as listing_plans
 from marketbars.session import new_work_dir
@@ -247,3 +248,69 @@ def scan_columns_where(spark: SparkSession, folder: str) -> DataFrame:
     read_listing_master(spark, folder).createOrReplaceTempView("listing_master")
     return file_sources.scan_table_columns_where(
         spark, "listing_master", ["id", "symbol", "name"], "country", "vietnam")
+
+
+# ---- forecasting -----------------------------------------------------------------
+
+# The registered runs train the reference network (three 50-unit LSTM layers,
+# dropout 0.2, Adam, batches of 32) for 2 epochs instead of 100 so that a
+# whole-table run finishes in minutes on one host; forecast.REFERENCE_CONFIG
+# is the full schedule.
+RUN_CONFIG = LSTMConfig(epochs=2)
+
+
+def _forecast_inputs(spark: SparkSession, folder: str):
+    h = history(spark, folder)
+    scalers = forecast.fit_scaler(h)
+    scaled = forecast.apply_scaler(h, scalers)
+    return h, scalers, scaled
+
+
+def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.fit_scaler(history(spark, folder))
+
+
+def apply_scaler(spark: SparkSession, folder: str) -> DataFrame:
+    return _forecast_inputs(spark, folder)[2]
+
+
+def invert_scaler(spark: SparkSession, folder: str) -> DataFrame:
+    _, scalers, scaled = _forecast_inputs(spark, folder)
+    return forecast.invert_scaler(scaled.select("symbol", "date", "scaled"), scalers)
+
+
+def training_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.training_windows(_forecast_inputs(spark, folder)[2])
+
+
+def scoring_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.scoring_windows(_forecast_inputs(spark, folder)[2])
+
+
+def forecast_skipped_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_skipped_symbols(history(spark, folder))
+
+
+def train_forecasters(spark: SparkSession, folder: str) -> DataFrame:
+    scaled = forecast.spread_by_symbol(_forecast_inputs(spark, folder)[2])
+    return forecast.train_forecasters(forecast.training_windows(scaled),
+                                      forecast.scoring_windows(scaled), RUN_CONFIG)
+
+
+def predict_open(spark: SparkSession, folder: str) -> DataFrame:
+    _, scalers, scaled = _forecast_inputs(spark, folder)
+    scaled = forecast.spread_by_symbol(scaled)
+    score_w = forecast.scoring_windows(scaled)
+    store = new_work_dir(spark, "models")
+    forecast.train_forecasters(forecast.training_windows(scaled), score_w, RUN_CONFIG) \
+        .write.parquet(store)
+    return forecast.predict_open(score_w, spark.read.parquet(store), scalers)
+
+
+def forecast_open(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_open(history(spark, folder), new_work_dir(spark, "forecast"),
+                                  cfg=RUN_CONFIG)
+
+
+def forecast_error(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_error(forecast_open(spark, folder))
