@@ -49,10 +49,10 @@ def symbol_window():
     return Window.partitionBy("symbol").orderBy("date")
 
 
-def add_indicators(bars: DataFrame, short: int = 50, long: int = 200) -> DataFrame:
+def add_indicators(bars: DataFrame, short: int = 50, long: int = 200, keep=()) -> DataFrame:
     """Add market_cap, sma_50, sma_200 and returns to one-row-per-day bars.
 
-    Frames count rows, not calendar days. One symbol's series is bounded by the
+    Columns named in ``keep`` are carried along. Frames count rows, not calendar days. One symbol's series is bounded by the
     trading calendar (a few thousand rows), so a window partitioned by symbol
     never grows with the number of symbols or deliveries.
     """
@@ -63,4 +63,5 @@ def add_indicators(bars: DataFrame, short: int = 50, long: int = 200) -> DataFra
         full_window_mean("open", w.rowsBetween(-(short - 1), 0), short).alias(f"sma_{short}"),
         full_window_mean("open", w.rowsBetween(-(long - 1), 0), long).alias(f"sma_{long}"),
         ratio_change("close", w).alias("returns"),
+        *keep,
     )

@@ -97,7 +97,7 @@ def nan_null(column: str) -> str:
 
 
 # DuckDB statement of build_history, used by the tests as an independent oracle.
-BUILD_HISTORY_SQL = f"""
+_BUILD_HISTORY_TEMPLATE = f"""
 WITH bars AS (
     SELECT symbol, "Date" AS date,
            {nan_null("Open")} AS open,
@@ -106,7 +106,7 @@ WITH bars AS (
            {nan_null("Close")} AS close,
            "Volume" AS volume,
            row_number() OVER (PARTITION BY symbol, "Date" ORDER BY ingest_seq DESC) AS rn
-    FROM raw_bars
+    FROM {{source}}
     WHERE "Date" >= DATE '2016-01-01'
 ), latest AS (SELECT * FROM bars WHERE rn = 1)
 SELECT symbol, date, open, high, low, close, volume,
@@ -120,6 +120,15 @@ WINDOW w AS (PARTITION BY symbol ORDER BY date),
        w200 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)
 """
 
+
+
+def build_history_sql(source: str = "raw_bars") -> str:
+    """build_history over a DuckDB relation with the landed bar columns."""
+    return _BUILD_HISTORY_TEMPLATE.format(source=source)
+
+
+BUILD_HISTORY_SQL = build_history_sql()
+
 SCAN_SNAPSHOT_SQL = f"""
 SELECT symbol, "Date" AS date,
        {nan_null("Open")} AS open,
@@ -130,9 +139,8 @@ SELECT symbol, "Date" AS date,
 FROM raw_bars WHERE run_date = (SELECT max(run_date) FROM raw_bars)
 """
 
-HISTORY_AS_OF_RUN_SQL = BUILD_HISTORY_SQL.replace(
-    "WHERE \"Date\" >= DATE '2016-01-01'",
-    "WHERE \"Date\" >= DATE '2016-01-01' AND run_date <= DATE '2024-06-28'")
+HISTORY_AS_OF_RUN_SQL = build_history_sql(
+    "(SELECT * FROM raw_bars WHERE run_date <= DATE '2024-06-28')")
 
 
 def over_history_sql(sql: str, history_sql: str = BUILD_HISTORY_SQL) -> str:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketbars.operators.lstm import LSTMConfig
-from marketbars.plans import analytics, forecast, quality, reports, staging
+from marketbars.plans import analytics, forecast, incremental, quality, reports, staging
 from marketbars.plans import history as hist_plans
 from marketbars.plans import listing as listing_plans
 from marketbars.session import new_work_dir
@@ -314,3 +314,26 @@ def forecast_open(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_error(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_error(forecast_open(spark, folder))
+
+
+# ---- incremental maintenance ----------------------------------------------------------
+
+def upsert_history(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw_bars(spark, folder)
+    r0 = F.lit("2025-12-31").cast("date")
+    store = incremental.HistoryStore(spark, new_work_dir(spark, "history"))
+    store.replace(incremental.stored_rows(raw.where(F.col("run_date") <= r0)))
+    return incremental.upsert_history(store, raw.where(F.col("run_date") > r0))
+
+
+def resume_history_load(spark: SparkSession, folder: str) -> DataFrame:
+    store = incremental.HistoryStore(spark, new_work_dir(spark, "history"))
+    return incremental.load_runs(store, read_raw_bars(spark, folder), runs_per_commit=256)
+
+
+def append_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.append_latest_bars(read_raw_bars(spark, folder))
+
+
+def replay_daily_appends(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.replay_daily_appends(read_raw_bars(spark, folder))
