@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketbars.operators.lstm import LSTMConfig
-from marketbars.plans import analytics, forecast, incremental, quality, reports, staging
+from marketbars.plans import analytics, forecast, incremental, quality, reports, staging, warehouse
 from marketbars.plans import history as hist_plans
 from marketbars.plans import listing as listing_plans
 from marketbars.session import new_work_dir
@@ -337,3 +337,29 @@ def append_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_daily_appends(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.replay_daily_appends(read_raw_bars(spark, folder))
+
+
+# ---- warehouse ------------------------------------------------------------------------
+
+def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return load_warehouse_into(spark, folder, new_work_dir(spark, "warehouse"))
+
+
+def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_dir(spark, "warehouse")
+    load_warehouse_into(spark, folder, root)
+    return warehouse.publish_reports(spark, root)
+
+
+def load_warehouse_into(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    listing_ids = warehouse.listing_with_ids(read_listing_master(spark, folder),
+                                             read_profile_pages(spark, folder))
+    return warehouse.load_warehouse(spark, listing_ids, history(spark, folder), root)
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw_bars(spark, folder)
+    run = str(raw.agg(F.max("run_date")).first()[0])
+    return warehouse.daily_refresh(spark, read_listing_master(spark, folder),
+                                   read_profile_pages(spark, folder), raw,
+                                   new_work_dir(spark, "warehouse"), run)
