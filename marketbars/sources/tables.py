@@ -33,3 +33,16 @@ def read_listing_master(spark: SparkSession, folder: str) -> DataFrame:
 def read_profile_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Fetched company profile pages, one row per request."""
     return spark.read.schema(schemas.PROFILE_PAGES).parquet(table_path(folder, "profile_pages"))
+
+
+def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Expose DataFrames to SQL under their names, so reports can also be
+    written as ``spark.sql`` text (chained CTEs included)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
+def read_listing(spark: SparkSession, path: str) -> DataFrame:
+    """A stored listing read under the full seven-column schema: a listing
+    written before industry and sector existed reads them as null."""
+    return spark.read.schema(schemas.STOCKS_LIST).parquet(path)
