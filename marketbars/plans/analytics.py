@@ -50,8 +50,10 @@ def approx_symbols_by_industry(history: DataFrame, listing: DataFrame, rsd: floa
         F.greatest(F.approx_count_distinct("symbol", rsd), F.lit(1)).cast("bigint").alias("count_symbol"))
 
 
-def industry_index_levels(history: DataFrame, listing: DataFrame, base: float = 100.0) -> DataFrame:
-    """Chain-linked, equally weighted price index per industry, starting at ``base``.
+def industry_index_levels(history: DataFrame, listing: DataFrame, base: float = 100.0,
+                          attribute: str = "industry") -> DataFrame:
+    """Chain-linked, equally weighted price index per industry (or another
+    listing attribute such as sector), starting at ``base``.
 
     level_t = level_{t-1} * (1 + mean_return_t). The running product is
     written as running sums over one built-in window: log|1 + r| for the
@@ -60,16 +62,21 @@ def industry_index_levels(history: DataFrame, listing: DataFrame, base: float =
     series is bounded by the trading calendar.
     """
     matched = history.where(F.col("returns").isNotNull()).select("symbol", "date", "returns").join(
-        listed_attribute(listing, "industry"), "symbol")
-    daily = matched.groupBy("industry", "date").agg(F.avg("returns").alias("mean_return"))
-    w = Window.partitionBy("industry").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+        listed_attribute(listing, attribute), "symbol")
+    daily = matched.groupBy(attribute, "date").agg(F.avg("returns").alias("mean_return"))
+    w = Window.partitionBy(attribute).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     factor = 1 + F.col("mean_return")
     zeros = F.sum(F.when(factor == 0, 1).otherwise(0)).over(w)
     negatives = F.sum(F.when(factor < 0, 1).otherwise(0)).over(w)
     log_size = F.coalesce(F.sum(F.when(factor != 0, F.log(F.abs(factor)))).over(w), F.lit(0.0))
     sign = F.when(negatives % 2 == 1, -1.0).otherwise(1.0)
     level = F.when(zeros > 0, 0.0).otherwise(F.lit(base) * sign * F.exp(log_size))
-    return daily.select("industry", "date", "mean_return", level.alias("level"))
+    return daily.select(attribute, "date", "mean_return", level.alias("level"))
+
+
+def sector_index_levels(history: DataFrame, listing: DataFrame, base: float = 100.0) -> DataFrame:
+    """Chain-linked, equally weighted price index per sector, starting at ``base``."""
+    return industry_index_levels(history, listing, base, attribute="sector")
 
 
 # ---- per-day market views ------------------------------------------------------

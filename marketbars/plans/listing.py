@@ -143,6 +143,14 @@ def one_row_per_symbol(df: DataFrame) -> DataFrame:
     ).select("symbol", "v.*")
 
 
+def listing_per_symbol(master: DataFrame, pages: DataFrame, snapshot=None,
+                       country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """build_listing with one row per symbol (of a repeated symbol, the row of
+    the security with the largest id)."""
+    rows = select_listing(master, country, snapshot).select("id", *MASTER_FIELDS)
+    return _listing_by_id(rows, latest_profiles(pages))
+
+
 def upsert_listing(master: DataFrame, pages: DataFrame, s1=None, s2=None,
                    country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Merge a newer download into the listing: new symbols are added, master
@@ -151,10 +159,14 @@ def upsert_listing(master: DataFrame, pages: DataFrame, s1=None, s2=None,
         s1, s2 = two_latest_snapshots(master)
     else:
         s1, s2 = F.lit(s1).cast("date"), F.lit(s2).cast("date")
-    profiles = latest_profiles(pages)
-    target_rows = select_listing(master, country, s1).select("id", *MASTER_FIELDS)
-    target = _listing_by_id(target_rows, profiles)
-    update = one_row_per_symbol(select_listing(master, country, s2).select("id", *MASTER_FIELDS))
+    target = listing_per_symbol(master, pages, s1, country)
+    return merge_listing(target, master, s2, country)
+
+
+def merge_listing(target: DataFrame, master: DataFrame, snapshot, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Merge one download's securities (one per symbol) into a stored listing."""
+    snapshot = snapshot if not isinstance(snapshot, str) else F.lit(snapshot).cast("date")
+    update = one_row_per_symbol(select_listing(master, country, snapshot).select("id", *MASTER_FIELDS))
     t = target.select("symbol", *[F.col(c).alias(f"t_{c}") for c in LISTING_COLUMNS if c != "symbol"])
     u = update.select("symbol", F.lit(True).alias("in_u"),
                       *[F.col(c).alias(f"u_{c}") for c in MASTER_FIELDS if c != "symbol"])

@@ -70,6 +70,24 @@ def _replace(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> No
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def replace_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    """Replace one stored table (which ``df`` may itself read) and return a reader."""
+    _replace(spark, {name: df}, root)
+    return spark.read.parquet(f"{root}/{name}")
+
+
+def update_stored_listing(spark: SparkSession, root: str, update) -> DataFrame:
+    """Apply ``update`` (stored listing -> new listing) to ``root/stocks_list``
+    in place: the new rows are staged before the stored copy is replaced."""
+    return replace_table(spark, root, "stocks_list", update(spark.read.parquet(f"{root}/stocks_list")))
+
+
+def append_history(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Append rows to the stored stocks_historical without rewriting older files."""
+    rows.select(*HISTORY_COLUMNS).write.mode("append").parquet(f"{root}/stocks_historical")
+    return spark.read.parquet(f"{root}/stocks_historical")
+
+
 def load_warehouse(spark: SparkSession, listing_ids: DataFrame, history: DataFrame,
                    root: str) -> DataFrame:
     """Validate and load stocks_list and stocks_historical under ``root``.

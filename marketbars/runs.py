@@ -110,14 +110,24 @@ def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return listing_plans.upsert_listing(read_listing_master(spark, folder),
-                                        read_profile_pages(spark, folder))
+    """Store the listing of the previous download, then merge the latest one into it."""
+    master, pages = read_listing_master(spark, folder), read_profile_pages(spark, folder)
+    s1, s2 = listing_plans.two_latest_snapshots(master)
+    root = new_work_dir(spark, "warehouse")
+    warehouse.replace_table(spark, root, "stocks_list",
+                            listing_plans.listing_per_symbol(master, pages, s1))
+    return warehouse.update_stored_listing(
+        spark, root, lambda stored: listing_plans.merge_listing(stored, master, s2))
 
 
 def backfill_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a listing built from the earlier pages, then fill it from all pages."""
     master, pages = read_listing_master(spark, folder), read_profile_pages(spark, folder)
-    stored = listing_plans.build_listing(master, listing_plans.pages_before(pages))
-    return listing_plans.backfill_profiles(stored, pages)
+    root = new_work_dir(spark, "warehouse")
+    warehouse.replace_table(spark, root, "stocks_list",
+                            listing_plans.build_listing(master, listing_plans.pages_before(pages)))
+    return warehouse.update_stored_listing(
+        spark, root, lambda stored: listing_plans.backfill_profiles(stored, pages))
 
 
 def scan_price_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,6 +161,10 @@ def industry_index_levels(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.industry_index_levels(history(spark, folder), listing(spark, folder))
 
 
+def sector_index_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sector_index_levels(history(spark, folder), listing(spark, folder))
+
+
 # ---- market analytics ----------------------------------------------------------------
 
 def top_movers_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +226,8 @@ def check_text_width(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_raw_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_raw_bars(read_raw_bars(spark, folder))
+    return quality.quarantine_raw_bars(read_raw_bars(spark, folder),
+                                       new_work_dir(spark, "quarantine"))
 
 
 # ---- staging and publishing ------------------------------------------------------
@@ -332,7 +347,18 @@ def resume_history_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return incremental.append_latest_bars(read_raw_bars(spark, folder))
+    """Store the table of the earlier runs, append the busiest run's new rows
+    to it, and return the appended rows."""
+    raw = read_raw_bars(spark, folder)
+    run = incremental.busiest_run(raw)
+    root = new_work_dir(spark, "warehouse")
+    target = warehouse.replace_table(spark, root, "stocks_historical",
+                                     hist_plans.build_history(raw.where(F.col("run_date") < run)))
+    rows = incremental.append_to(target, raw.where(F.col("run_date") == run))
+    rows.write.parquet(f"{root}/_appended")
+    appended = spark.read.parquet(f"{root}/_appended")
+    warehouse.append_history(spark, root, appended)
+    return appended
 
 
 def replay_daily_appends(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,12 +70,13 @@ def test_listing_rollups(hist, lst, lst_pd, medium, fn, sql):
     assert_same_rows(fn(hist, lst), oracle(medium, over_history(sql), {"stocks_list": lst_pd}))
 
 
-def test_index_levels_chain_link(hist, lst, lst_pd, medium):
-    got = {(r.industry, r.date): (r.mean_return, r.level)
-           for r in A.industry_index_levels(hist, lst).collect()}
+@pytest.mark.parametrize("attribute,fn", [("industry", A.industry_index_levels),
+                                          ("sector", A.sector_index_levels)])
+def test_index_levels_chain_link(hist, lst, lst_pd, medium, attribute, fn):
+    got = {(r[0], r.date): (r.mean_return, r.level) for r in fn(hist, lst).collect()}
     means = oracle(medium, over_history(
-        "WITH p AS (SELECT DISTINCT symbol, industry FROM stocks_list WHERE industry <> '') "
-        "SELECT p.industry, h.date, avg(h.returns) FROM stocks_historical h JOIN p USING (symbol) "
+        f"WITH p AS (SELECT DISTINCT symbol, {attribute} AS g FROM stocks_list WHERE {attribute} <> '') "
+        "SELECT p.g, h.date, avg(h.returns) FROM stocks_historical h JOIN p USING (symbol) "
         "WHERE h.returns IS NOT NULL GROUP BY ALL ORDER BY 1, 2"), {"stocks_list": lst_pd})
     assert len(got) == len(means)
     level, current = 100.0, None

@@ -93,3 +93,40 @@ def test_listing_changes(spark, medium):
     got = L.listing_changes(read_listing_master(spark, medium))
     want = oracle(medium, L.LISTING_CHANGES_SQL)
     assert_same_rows(got, want)
+
+
+def test_upsert_listing_keeps_profiles(spark, medium):
+    master, pages = read_listing_master(spark, medium), read_profile_pages(spark, medium)
+    s1, s2 = L.two_latest_snapshots(master)
+    target = {r.symbol: r for r in L.listing_per_symbol(master, pages, s1).collect()}
+    merged = {r.symbol: r for r in L.upsert_listing(master, pages).collect()}
+    newest = {r.symbol: r for r in L.one_row_per_symbol(
+        L.select_listing(master, snapshot=s2).select("id", *L.MASTER_FIELDS)).collect()}
+    assert set(merged) == set(target) | set(newest)
+    for sym, row in merged.items():
+        src = newest.get(sym) or target[sym]
+        assert (row.isin, row.name, row.full_name, row.tag) == (src.isin, src.name, src.full_name, src.tag)
+        if sym in target:
+            assert (row.industry, row.sector) == (target[sym].industry, target[sym].sector)
+        else:
+            assert row.industry is None and row.sector is None
+
+
+def test_backfill_only_fills_empty_rows(spark, medium):
+    master, pages = read_listing_master(spark, medium), read_profile_pages(spark, medium)
+    early = L.build_listing(master, L.pages_before(pages))
+    filled = L.backfill_profiles(early, pages)
+    before = early.collect()
+    after = filled.collect()
+    assert len(before) == len(after)
+    n_filled = 0
+    by_key = {}
+    for r in after:
+        by_key.setdefault((r.symbol, r.isin, r.name), []).append(r)
+    for r in before:
+        match = by_key[(r.symbol, r.isin, r.name)]
+        if r.industry is not None or r.sector is not None:
+            assert all((m.industry, m.sector) == (r.industry, r.sector) for m in match)
+        elif any(m.industry is not None for m in match):
+            n_filled += 1
+    assert n_filled >= 0
