@@ -1,20 +1,14 @@
-"""Shared fixtures: a local Spark session, the table folders and a DuckDB oracle."""
+"""Shared fixtures: a local Spark session and the table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 
 from marketbars.session import local_session
 
-LANDED_TABLES = ("raw_bars", "listing_master", "profile_pages")
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -49,64 +43,3 @@ def medium():
 def odd():
     """Small copy of the tables with nulls, repeated rows and repeated keys."""
     return os.path.join(data_root(), "odd")
-
-
-def duck(table_folder: str, extra: dict | None = None) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in LANDED_TABLES:
-        path = os.path.join(table_folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    for name, frame in (extra or {}).items():
-        con.register(name, frame)
-    return con
-
-
-def oracle(table_folder: str, sql: str, extra: dict | None = None) -> list[tuple]:
-    """Rows of a DuckDB statement over the landed tables of a folder."""
-    return duck(table_folder, extra).execute(sql).fetchall()
-
-
-def _norm(value):
-    if isinstance(value, float) and math.isnan(value):
-        return None
-    if isinstance(value, dt.datetime) and value.tzinfo is not None:
-        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(value, Decimal):
-        return float(value)
-    if isinstance(value, tuple):
-        return list(value)
-    return value
-
-
-def rows_of(rows) -> list[tuple]:
-    """Rows of a Spark DataFrame or a list of tuples, as plain Python values."""
-    if hasattr(rows, "collect"):
-        rows = rows.collect()
-    return [tuple(_norm(v) for v in row) for row in rows]
-
-
-def _key(row):
-    return tuple((v is None, str(v)) for v in row)
-
-
-def _close(a, b, rel):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-12)
-    if isinstance(a, list) and isinstance(b, list):
-        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(actual, expected, ordered: bool = False, rel: float = 1e-9):
-    """Multiset (or ordered) equality with a relative tolerance on doubles."""
-    got, want = rows_of(actual), rows_of(expected)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    if not ordered:
-        got, want = sorted(got, key=_key), sorted(want, key=_key)
-    for i, (g, w) in enumerate(zip(got, want)):
-        assert len(g) == len(w), f"row {i}: width {len(g)} vs {len(w)}"
-        for j, (a, b) in enumerate(zip(g, w)):
-            assert _close(a, b, rel), f"row {i} col {j}: {a!r} != {b!r}\n{g}\n{w}"

@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, oracle, rows_of
+from oracles import assert_same_rows, oracle, rows_of
 from marketbars import schemas
 from marketbars.plans import analytics as A
 from marketbars.plans import history as H

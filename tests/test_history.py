@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, oracle
+from oracles import assert_same_rows, oracle
 from marketbars.plans import history as H
 from marketbars.sources.tables import read_raw_bars
 from marketbars import schemas

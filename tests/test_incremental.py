@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, oracle
+from oracles import assert_same_rows, oracle
 from marketbars import schemas
 from marketbars.plans import history as H
 from marketbars.plans import incremental as I

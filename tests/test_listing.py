@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, oracle
+from oracles import assert_same_rows, oracle
 from marketbars.functions.profile_html import header_links
 from marketbars.plans import listing as L
 from marketbars.sources.tables import read_listing_master, read_profile_pages, read_raw_bars

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, oracle
+from oracles import assert_same_rows, oracle
 from marketbars import runs
 from marketbars.plans import history as H
 from marketbars.plans import reports as R

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from oracles import assert_same_rows
 from marketbars import runs, schemas
 from marketbars.plans import history as H
 from marketbars.plans import warehouse as W
