@@ -20,7 +20,7 @@ from marketbars.operators.lstm import LSTMConfig, predict, stable_seed, train
 from marketbars.operators.sequences import lookback_windows
 
 DEFAULT_CUTOFF = "2022-01-01"
-REFERENCE_CONFIG = LSTMConfig()
+FULL_CONFIG = LSTMConfig()
 
 
 def _cutoff(cutoff):
@@ -131,7 +131,7 @@ def _fit_group(cfg: LSTMConfig, salt: int):
 
 
 def train_forecasters(train_windows: DataFrame, score_windows: DataFrame,
-                      cfg: LSTMConfig = REFERENCE_CONFIG, salt: int = 0) -> DataFrame:
+                      cfg: LSTMConfig = FULL_CONFIG, salt: int = 0) -> DataFrame:
     """One trained network per qualifying symbol, all symbols in parallel.
 
     A symbol qualifies when it has training windows (more than ``lookback``
@@ -180,7 +180,7 @@ def forecast_error(forecast: DataFrame) -> DataFrame:
 
 
 def forecast_open(history: DataFrame, store: str, cutoff=DEFAULT_CUTOFF,
-                  cfg: LSTMConfig = REFERENCE_CONFIG) -> DataFrame:
+                  cfg: LSTMConfig = FULL_CONFIG) -> DataFrame:
     """History to actual and predicted opens for every qualifying symbol.
 
     Scalers, models and skipped symbols are stored under ``store``

@@ -78,9 +78,13 @@ def unprofiled_symbols(listing: DataFrame) -> DataFrame:
 
 
 def missing_symbols(universe: DataFrame, raw_bars: DataFrame) -> DataFrame:
-    """Universe symbols without any landed bar (any run, any date)."""
-    return universe.select("symbol").distinct().join(
-        raw_bars.select("symbol"), "symbol", "left_anti")
+    """Universe symbols without any landed bar (any run, any date).
+
+    Landed symbols are made distinct first, so a heavily re-delivered symbol
+    collapses map-side instead of shuffling all its rows to one task.
+    """
+    landed = raw_bars.select("symbol").distinct()
+    return universe.select("symbol").distinct().join(landed, "symbol", "left_anti")
 
 
 def two_latest_snapshots(master: DataFrame):

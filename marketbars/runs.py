@@ -267,10 +267,10 @@ def scan_columns_where(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- forecasting -----------------------------------------------------------------
 
-# The registered runs train the reference network (three 50-unit LSTM layers,
-# dropout 0.2, Adam, batches of 32) for 2 epochs instead of 100 so that a
-# whole-table run finishes in minutes on one host; forecast.REFERENCE_CONFIG
-# is the full schedule.
+# These entry points train the forecaster's network (three 50-unit LSTM layers,
+# dropout 0.2, Adam, batches of 32) for 2 epochs instead of 100, so that a
+# whole-table run finishes in minutes on one host; forecast.FULL_CONFIG is the
+# full 100-epoch schedule.
 RUN_CONFIG = LSTMConfig(epochs=2)
 
 

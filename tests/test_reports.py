@@ -46,7 +46,7 @@ def test_latest_reports(hist, medium, as_of):
                      ordered=True)
 
 
-def test_registered_latest_uses_latest_trading_year(spark, medium):
+def test_entry_point_latest_uses_latest_trading_year(spark, medium):
     got = runs.stock_price_1st_latest(spark, medium).collect()
     assert got and {r.date.year for r in got} == {2026}
 
