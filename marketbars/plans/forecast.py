@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from marketbars import schemas
 from marketbars.operators.lstm import LSTMConfig, predict, stable_seed, train
@@ -90,8 +90,19 @@ def training_windows(scaled: DataFrame, lookback: int = 60) -> DataFrame:
 
 def scoring_windows(scaled: DataFrame, lookback: int = 60, keep_open: bool = False) -> DataFrame:
     """One window per test row from the ``lookback`` actual scaled opens before
-    it in the whole series, reaching back into training rows."""
-    w = lookback_windows(scaled, "scaled", lookback)
+    it in the whole series, reaching back into training rows.
+
+    Training rows precede test rows in date order, so only the last
+    ``lookback`` training rows can appear in a test window; the series is cut to
+    those (two cheap windows on the same partitioning) before the arrays are
+    built, instead of building an array for every training row.
+    """
+    order = Window.partitionBy("symbol").orderBy("date")
+    whole = Window.partitionBy("symbol")
+    positioned = scaled.withColumn("pos", F.row_number().over(order)).withColumn(
+        "n_train", F.count(F.when(F.col("is_train"), 1)).over(whole))
+    needed = positioned.where(F.col("pos") > F.col("n_train") - lookback).drop("pos", "n_train")
+    w = lookback_windows(needed, "scaled", lookback)
     cols = ["symbol", "date", "features", F.col("scaled").alias("label")]
     if keep_open:
         cols.append("open")
