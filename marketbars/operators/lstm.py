@@ -109,7 +109,8 @@ def forward(cfg: LSTMConfig, params, x, rng=None):
     dtype = params[0].dtype
     seq = np.ascontiguousarray(x, dtype=dtype)[:, :, None]
     scale = _gate_scale(u, dtype)
-    sig = np.r_[0:2 * u, 3 * u:4 * u]
+    # After tanh, sigmoid gates need t / 2 + 1 / 2; the candidate gate keeps t.
+    offset = (scale == 0.5).astype(dtype) * 0.5
     caches = []
     for layer in range(cfg.layers):
         wx, wh, b = params[3 * layer:3 * layer + 3]
@@ -127,7 +128,8 @@ def forward(cfg: LSTMConfig, params, x, rng=None):
             np.dot(h, wh_scaled, out=a)
             a += proj[t]
             np.tanh(a, out=a)
-            a[:, sig] = 0.5 * a[:, sig] + 0.5
+            a *= scale
+            a += offset
             c = a[:, u:2 * u] * c + a[:, :u] * a[:, 2 * u:3 * u]
             h = a[:, 3 * u:] * np.tanh(c)
             hs[t], cs[t] = h, c

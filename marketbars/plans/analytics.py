@@ -113,6 +113,24 @@ def sma_crossovers(history: DataFrame) -> DataFrame:
         F.col("kind").isNotNull())
 
 
+def trailing_year_range(history: DataFrame, rows: int = 252) -> DataFrame:
+    """Each bar's position in its trailing trading year: the highest high and
+    lowest low over this row and the ``rows - 1`` rows before it (null until
+    the symbol has that many rows), and where the close sits in that range
+    (0 at the low, 1 at the high; null for a flat range).
+
+    Frames count rows, not days; the window reuses the history's partitioning
+    by symbol.
+    """
+    frame = Window.partitionBy("symbol").orderBy("date").rowsBetween(-(rows - 1), 0)
+    full = F.count(F.lit(1)).over(frame) == rows
+    hi = F.when(full, F.max("high").over(frame))
+    lo = F.when(full, F.min("low").over(frame))
+    ranged = history.select("symbol", "date", "close", hi.alias("high_252"), lo.alias("low_252"))
+    width = F.col("high_252") - F.col("low_252")
+    return ranged.withColumn("position", F.when(width != 0, (F.col("close") - F.col("low_252")) / width))
+
+
 def monthly_volatility(history: DataFrame) -> DataFrame:
     """Sample standard deviation of daily returns per symbol and month (n >= 2)."""
     g = history.groupBy("symbol", F.year("date").alias("year"), F.month("date").alias("month")).agg(
@@ -267,6 +285,16 @@ SELECT symbol, date, CASE WHEN pd <= 0 AND d > 0 THEN 'golden' ELSE 'death' END
 FROM t WHERE d IS NOT NULL AND pd IS NOT NULL AND ((pd <= 0 AND d > 0) OR (pd >= 0 AND d < 0))
 """
 
+TRAILING_YEAR_RANGE_SQL = """
+WITH t AS (SELECT symbol, date, close,
+                  CASE WHEN count(*) OVER w = 252 THEN max(high) OVER w END AS high_252,
+                  CASE WHEN count(*) OVER w = 252 THEN min(low) OVER w END AS low_252
+           FROM stocks_historical
+           WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 251 PRECEDING AND CURRENT ROW))
+SELECT *, CASE WHEN high_252 <> low_252 THEN (close - low_252) / (high_252 - low_252) END AS position
+FROM t
+"""
+
 MONTHLY_VOLATILITY_SQL = """
 SELECT symbol, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
        count(returns) AS n, stddev_samp(returns) AS volatility

@@ -179,6 +179,10 @@ def sma_crossovers(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.sma_crossovers(history(spark, folder))
 
 
+def trailing_year_range(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.trailing_year_range(history(spark, folder))
+
+
 def monthly_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.monthly_volatility(history(spark, folder))
 

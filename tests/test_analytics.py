@@ -41,6 +41,7 @@ def lst_pd(lst):
     (A.monthly_volatility, A.MONTHLY_VOLATILITY_SQL),
     (A.annual_returns, A.ANNUAL_RETURNS_SQL),
     (A.history_gaps, A.HISTORY_GAPS_SQL),
+    (A.trailing_year_range, A.TRAILING_YEAR_RANGE_SQL),
 ])
 def test_history_analytics(hist, medium, fn, sql):
     assert_same_rows(fn(hist), oracle(medium, over_history(sql)))
@@ -169,3 +170,18 @@ def test_bar_versions_hand_case(spark):
            for x in A.bar_versions(spark.createDataFrame(rows, schemas.RAW_BARS)).orderBy("version").collect()]
     assert got == [(1, r(2024, 1, 8), r(2024, 1, 10), 1.0), (2, r(2024, 1, 10), r(2024, 1, 11), 1.2),
                    (3, r(2024, 1, 11), None, 1.0)]
+
+
+def test_trailing_year_range_brute_force(spark):
+    d0 = dt.date(2018, 1, 1)
+    highs = [float((i * 37) % 101) + 5 for i in range(300)]
+    rows = [("R", d0 + dt.timedelta(days=i), 1.0, highs[i], highs[i] - 3, highs[i] - 1, 1, "VND", i, d0)
+            for i in range(300)]
+    h = H.build_history(spark.createDataFrame(rows, schemas.RAW_BARS))
+    got = A.trailing_year_range(h).orderBy("date").collect()
+    assert all(r.high_252 is None for r in got[:251])
+    for i in range(251, 300):
+        window = range(i - 251, i + 1)
+        hi, lo = max(highs[j] for j in window), min(highs[j] - 3 for j in window)
+        assert got[i].high_252 == hi and got[i].low_252 == lo
+        assert math.isclose(got[i].position, (highs[i] - 1 - lo) / (hi - lo))

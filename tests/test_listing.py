@@ -130,3 +130,23 @@ def test_backfill_only_fills_empty_rows(spark, medium):
         elif any(m.industry is not None for m in match):
             n_filled += 1
     assert n_filled >= 0
+
+
+def test_backfill_planted_rows(spark):
+    from marketbars import schemas
+    listing = spark.createDataFrame([
+        ("AAA", "I1", "n", "f", "t", None, None),
+        ("BBB", "I2", "n", "f", "t", "Banks", "Fin"),
+        ("CCC", "I3", "n", "f", "t", None, None),
+    ], schemas.STOCKS_LIST)
+    good = '<div class="companyProfileHeader"><a>{}</a><a>{}</a></div>'
+    t = dt.datetime
+    pages = spark.createDataFrame([
+        ("AAA", "u", 200, good.format("Old", "Pair"), t(2024, 1, 1)),
+        ("AAA", "u", 200, good.format("New", "Pair"), t(2024, 3, 1)),
+        ("AAA", "u", 503, None, t(2024, 4, 1)),          # latest fetch failed
+        ("BBB", "u", 200, good.format("Other", "X"), t(2024, 3, 1)),
+        ("CCC", "u", 404, None, t(2024, 3, 1)),
+    ], "symbol string, url string, status_code int, html string, fetched_at timestamp")
+    got = {r.symbol: (r.industry, r.sector) for r in L.backfill_profiles(listing, pages).collect()}
+    assert got == {"AAA": ("New", "Pair"), "BBB": ("Banks", "Fin"), "CCC": (None, None)}
