@@ -161,3 +161,5 @@ WHERE "Date" BETWEEN DATE '2016-01-01' AND (SELECT max(run_date) FROM raw_bars)
   AND symbol IN (SELECT symbol FROM listing_master WHERE country = 'vietnam'
                  AND snapshot_date = (SELECT max(snapshot_date) FROM listing_master))
 """
+
+SCAN_SYMBOL_HISTORY_SQL = "SELECT * FROM stocks_historical WHERE symbol IN ('HTQ', 'ZZZZ9')"

@@ -86,3 +86,23 @@ def test_scan_snapshot_matches_oracle(spark, medium):
 def test_history_as_of_run_matches_oracle(spark, medium):
     got = H.history_as_of_run(read_raw_bars(spark, medium))
     assert_same_rows(got, oracle(medium, H.HISTORY_AS_OF_RUN_SQL))
+
+
+def test_scans_of_the_universe_match_oracle(spark, medium):
+    from marketbars.plans import listing as L
+    from marketbars.sources.tables import read_listing_master
+    raw = read_raw_bars(spark, medium)
+    uni = L.symbol_universe(read_listing_master(spark, medium))
+    assert_same_rows(H.scan_price_history(raw, uni), oracle(medium, H.SCAN_PRICE_HISTORY_SQL))
+    rows, absent = H.scan_symbol_history(H.build_history(raw), ["HTQ", "ZZZZ9"])
+    assert_same_rows(rows, oracle(medium, H.over_history_sql(H.SCAN_SYMBOL_HISTORY_SQL)))
+    assert [r.symbol for r in absent.collect()] == ["ZZZZ9"]
+
+
+def test_bad_day_first_bounds_fail(spark, small):
+    import pytest
+    from marketbars.plans import listing as L
+    from marketbars.sources.tables import read_listing_master
+    uni = L.symbol_universe(read_listing_master(spark, small))
+    with pytest.raises(Exception):
+        H.scan_price_history(read_raw_bars(spark, small), uni, from_date="2016-31-31").collect()

@@ -79,14 +79,9 @@ def test_build_listing_against_parsed_pages(spark, medium):
 def test_symbol_universe_and_missing(spark, medium):
     master = read_listing_master(spark, medium)
     uni = L.symbol_universe(master)
-    want = oracle(medium, "SELECT DISTINCT symbol FROM listing_master WHERE country = 'vietnam' "
-                          "AND snapshot_date = (SELECT max(snapshot_date) FROM listing_master)")
-    assert_same_rows(uni, want)
+    assert_same_rows(uni, oracle(medium, L.SYMBOL_UNIVERSE_SQL))
     miss = L.missing_symbols(uni, read_raw_bars(spark, medium))
-    want = oracle(medium, "SELECT DISTINCT symbol FROM listing_master WHERE country = 'vietnam' "
-                          "AND snapshot_date = (SELECT max(snapshot_date) FROM listing_master) "
-                          "AND symbol NOT IN (SELECT symbol FROM raw_bars)")
-    assert_same_rows(miss, want)
+    assert_same_rows(miss, oracle(medium, L.MISSING_SYMBOLS_SQL))
 
 
 def test_listing_changes(spark, medium):

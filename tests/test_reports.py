@@ -82,3 +82,12 @@ def test_signed_max_change(spark):
     rows = [r[:3] + (float(r[3]), float(r[4])) + r[5:] for r in rows]
     h = H.build_history(spark.createDataFrame(rows, schemas.RAW_BARS))
     assert R.summary_stock_price_monthly(h).collect()[0].max_change_close == -2.0
+
+
+def test_published_latest_reports_match_oracle(spark, medium):
+    assert_same_rows(runs.stock_price_1st_latest(spark, medium),
+                     oracle(medium, over_history(R.STOCK_PRICE_1ST_LATEST_SQL)))
+    assert_same_rows(runs.stock_price_2nd_latest(spark, medium),
+                     oracle(medium, over_history(R.STOCK_PRICE_2ND_LATEST_SQL)))
+    assert_same_rows(runs.percentage_change_close_latest(spark, medium),
+                     oracle(medium, over_history(R.PERCENTAGE_CHANGE_CLOSE_LATEST_SQL)), ordered=True)
