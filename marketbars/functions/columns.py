@@ -49,5 +49,7 @@ def round_half_up(c, scale: int = 2) -> Column:
 
 
 def day_first_date(text: str) -> Column:
-    """Parse dd/MM/yyyy text into a date; bad text fails the job (ANSI)."""
-    return F.to_date(F.lit(text), "dd/MM/yyyy")
+    """Parse dd/MM/yyyy text into a date; bad text fails the job, whether or
+    not the session runs in ANSI mode (where parsing would already raise)."""
+    parsed = F.try_to_timestamp(F.lit(text), F.lit("dd/MM/yyyy")).cast("date")
+    return F.coalesce(parsed, F.raise_error(F.lit(f"not a dd/MM/yyyy date: {text!r}")).cast("date"))
