@@ -68,3 +68,20 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared folder for one job run."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Make this package importable in the cluster's Python workers.
+
+    The profile-page parser and the forecaster run as pandas functions on
+    executors, which import ``marketbars``; this zips the installed package
+    and adds it to every worker's path with ``addPyFile``.
+    """
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="marketbars-zip-")
+    archive = shutil.make_archive(os.path.join(staging, "marketbars"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="marketbars")
+    spark.sparkContext.addPyFile(archive)
+    return archive
