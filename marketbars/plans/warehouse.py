@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from marketbars.plans import reports
 from marketbars.plans.history import build_history
 from marketbars.plans.listing import (
-    DEFAULT_COUNTRY, MASTER_FIELDS, enrich_listing, latest_profiles, select_listing,
+    DEFAULT_COUNTRY, MASTER_FIELDS, latest_profiles, missing_symbols, select_listing,
+    symbol_universe, unprofiled_symbols,
 )
 from marketbars.plans.quality import width_violations
 from marketbars.plans.staging import stage_history_csv, stage_listing_csv
@@ -141,9 +142,16 @@ def daily_refresh(spark: SparkSession, master: DataFrame, pages: DataFrame, raw_
     stage_listing_csv(listing_ids.select(*LISTING_COLUMNS), snapshot)
     stage_history_csv(history, snapshot)
     load_warehouse(spark, listing_ids, history, root)
+    # The run's gaps: listed symbols whose page gave no industry and sector, and
+    # universe symbols for which no bars were landed at all.
+    _replace(spark, {
+        "run_unprofiled_symbols": unprofiled_symbols(listing_ids),
+        "run_missing_symbols": missing_symbols(symbol_universe(master, country), raw_bars),
+    }, root)
     publish_reports(spark, root)
     return table_counts(spark, root, ["stocks_list", "stocks_historical", "quarantine_stocks_list",
-                                      "quarantine_stocks_historical", *REPORT_NAMES])
+                                      "quarantine_stocks_historical", "run_unprofiled_symbols",
+                                      "run_missing_symbols", *REPORT_NAMES])
 
 
 REPORT_NAMES = ["percentage_change_close_latest", "stock_price_1st_latest",

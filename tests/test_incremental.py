@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracles import assert_same_rows, oracle
-from marketbars import schemas
 from marketbars.plans import history as H
 from marketbars.plans import incremental as I
 from marketbars.session import new_work_dir

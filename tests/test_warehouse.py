@@ -1,16 +1,12 @@
 """Validated warehouse loads, report publishing and the daily run."""
 
 import datetime as dt
-import os
-
-from pyspark.sql import functions as F
 
 from oracles import assert_same_rows
 from marketbars import runs, schemas
 from marketbars.plans import history as H
 from marketbars.plans import warehouse as W
 from marketbars.session import new_work_dir
-from marketbars.sources.tables import read_listing_master, read_profile_pages, read_raw_bars
 
 
 def test_validation_rules(spark):
