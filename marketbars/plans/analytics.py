@@ -131,6 +131,39 @@ def trailing_year_range(history: DataFrame, rows: int = 252) -> DataFrame:
     return ranged.withColumn("position", F.when(width != 0, (F.col("close") - F.col("low_252")) / width))
 
 
+def max_drawdown_yearly(history: DataFrame) -> DataFrame:
+    """Largest peak-to-trough fall of the close within each symbol's calendar year.
+
+    drawdown = 1 - close / (highest close so far in the year), over rows with a
+    close; the trough is the row with the largest drawdown (earliest on ties).
+    Windowing by (symbol, year) reuses the history's partitioning by symbol.
+    """
+    closes = history.where(F.col("close").isNotNull()).select(
+        "symbol", "date", "close", F.year("date").alias("year"))
+    so_far = Window.partitionBy("symbol", "year").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, 0)
+    peaked = closes.withColumn("peak_close", F.max("close").over(so_far))
+    dd = F.when(F.col("peak_close") > 0, 1 - F.col("close") / F.col("peak_close"))
+    marked = peaked.withColumn("drawdown", dd).where(F.col("drawdown").isNotNull())
+    worst = marked.groupBy("symbol", "year").agg(F.max_by(
+        F.struct("date", "peak_close", "close", "drawdown"),
+        F.struct(F.col("drawdown"), -F.unix_date("date"))).alias("t"))
+    return worst.select("symbol", "year", F.col("t.date").alias("trough_date"),
+                        "t.peak_close", F.col("t.close").alias("trough_close"),
+                        F.col("t.drawdown").alias("max_drawdown"))
+
+
+def volume_spikes(history: DataFrame, factor: float = 3.0, rows: int = 20) -> DataFrame:
+    """Days whose volume exceeds ``factor`` times the mean volume of the
+    ``rows`` rows before it (only when all of them have a volume)."""
+    before = Window.partitionBy("symbol").orderBy("date").rowsBetween(-rows, -1)
+    avg_prev = F.when(F.count("volume").over(before) == rows, F.avg("volume").over(before))
+    with_avg = history.select("symbol", "date", "volume", avg_prev.alias("avg_volume_prev"))
+    return with_avg.where(F.col("avg_volume_prev") > 0).where(
+        F.col("volume") > F.lit(factor) * F.col("avg_volume_prev")).withColumn(
+        "ratio", F.col("volume") / F.col("avg_volume_prev"))
+
+
 def monthly_volatility(history: DataFrame) -> DataFrame:
     """Sample standard deviation of daily returns per symbol and month (n >= 2)."""
     g = history.groupBy("symbol", F.year("date").alias("year"), F.month("date").alias("month")).agg(
@@ -295,6 +328,26 @@ SELECT *, CASE WHEN high_252 <> low_252 THEN (close - low_252) / (high_252 - low
 FROM t
 """
 
+MAX_DRAWDOWN_YEARLY_SQL = """
+WITH c AS (SELECT symbol, date, close, CAST(year(date) AS INTEGER) AS year,
+                  max(close) OVER (PARTITION BY symbol, year(date) ORDER BY date
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak_close
+           FROM stocks_historical WHERE close IS NOT NULL),
+d AS (SELECT *, 1 - close / peak_close AS drawdown FROM c WHERE peak_close > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol, year ORDER BY drawdown DESC, date) AS k FROM d)
+SELECT symbol, year, date AS trough_date, peak_close, close AS trough_close, drawdown AS max_drawdown
+FROM r WHERE k = 1
+"""
+
+VOLUME_SPIKES_SQL = """
+WITH v AS (SELECT symbol, date, volume,
+                  CASE WHEN count(volume) OVER w = 20 THEN avg(volume) OVER w END AS avg_volume_prev
+           FROM stocks_historical
+           WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT symbol, date, volume, avg_volume_prev, volume / avg_volume_prev AS ratio
+FROM v WHERE avg_volume_prev > 0 AND volume > 3 * avg_volume_prev
+"""
+
 MONTHLY_VOLATILITY_SQL = """
 SELECT symbol, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
        count(returns) AS n, stddev_samp(returns) AS volatility

@@ -183,6 +183,14 @@ def trailing_year_range(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.trailing_year_range(history(spark, folder))
 
 
+def max_drawdown_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.max_drawdown_yearly(history(spark, folder))
+
+
+def volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.volume_spikes(history(spark, folder))
+
+
 def monthly_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.monthly_volatility(history(spark, folder))
 

@@ -42,6 +42,8 @@ def lst_pd(lst):
     (A.annual_returns, A.ANNUAL_RETURNS_SQL),
     (A.history_gaps, A.HISTORY_GAPS_SQL),
     (A.trailing_year_range, A.TRAILING_YEAR_RANGE_SQL),
+    (A.max_drawdown_yearly, A.MAX_DRAWDOWN_YEARLY_SQL),
+    (A.volume_spikes, A.VOLUME_SPIKES_SQL),
 ])
 def test_history_analytics(hist, medium, fn, sql):
     assert_same_rows(fn(hist), oracle(medium, over_history(sql)))
@@ -185,3 +187,13 @@ def test_trailing_year_range_brute_force(spark):
         hi, lo = max(highs[j] for j in window), min(highs[j] - 3 for j in window)
         assert got[i].high_252 == hi and got[i].low_252 == lo
         assert math.isclose(got[i].position, (highs[i] - 1 - lo) / (hi - lo))
+
+
+def test_drawdown_hand_case(spark):
+    d0 = dt.date(2021, 1, 4)
+    closes = [10.0, 12.0, 9.0, 11.0, 6.0, 12.0, 6.0, 15.0]
+    rows = [("DD", d0 + dt.timedelta(days=i), 1.0, 1.0, 1.0, c, 1, "VND", i, d0)
+            for i, c in enumerate(closes)]
+    got = A.max_drawdown_yearly(H.build_history(spark.createDataFrame(rows, schemas.RAW_BARS))).collect()
+    assert [(r.trough_date, r.peak_close, r.trough_close, r.max_drawdown) for r in got] == [
+        (d0 + dt.timedelta(days=4), 12.0, 6.0, 0.5)]

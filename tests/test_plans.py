@@ -68,3 +68,11 @@ def test_training_reuses_symbol_partitioning(spark, small):
     below = top.split("FlatMapGroupsInPandas")[1]
     # Between the grouped function and the window there is no further exchange.
     assert below.split("Window")[0].count("Exchange") == 0
+
+
+def test_per_symbol_year_work_reuses_symbol_partitioning(spark, small):
+    h = H.build_history(read_raw_bars(spark, small))
+    top = tree(A.max_drawdown_yearly(h))
+    # Only the two exchanges of the history itself: the (symbol, year) window and
+    # aggregate are satisfied by the hash partitioning on symbol.
+    assert top.count("Exchange") == 2
