@@ -115,24 +115,46 @@ def table_counts(spark: SparkSession, root: str, names) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def publish_reports(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def publish_to_database(spark: SparkSession, root: str, names, url: str,
+                        properties: dict | None = None, key_types: dict | None = None) -> None:
+    """Replace database tables with the stored warehouse tables of the same names.
+
+    Each table is written from its stored copy in batched inserts; credentials
+    stay in ``properties``. ``key_types`` gives column types for key columns
+    that the database must be able to compare (e.g. ``symbol VARCHAR(50)``).
+    """
+    from marketbars.sinks.jdbc import write_jdbc_overwrite
+
+    for name in names:
+        write_jdbc_overwrite(spark.read.parquet(f"{root}/{name}"), url, name, properties,
+                             column_types=(key_types or {}).get(name))
+
+
+def publish_reports(spark: SparkSession, root: str, as_of=None, jdbc_url: str | None = None,
+                    properties: dict | None = None) -> DataFrame:
     """Compute the seven reports from the stored base tables and replace each
-    published copy. ``as_of`` defaults to the latest stored trading date."""
+    published copy (and, with ``jdbc_url``, each database table).
+    ``as_of`` defaults to the latest stored trading date."""
     history = spark.read.parquet(f"{root}/stocks_historical")
     listing = spark.read.parquet(f"{root}/stocks_list")
     if as_of is None:
         as_of = history.agg(F.max("date")).scalar()
     tables = reports.all_reports(history, listing, as_of)
     _replace(spark, tables, root)
+    if jdbc_url is not None:
+        publish_to_database(spark, root, list(tables), jdbc_url, properties)
     return table_counts(spark, root, list(tables))
 
 
 def daily_refresh(spark: SparkSession, master: DataFrame, pages: DataFrame, raw_bars: DataFrame,
-                  root: str, run_date: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+                  root: str, run_date: str, country: str = DEFAULT_COUNTRY,
+                  jdbc_url: str | None = None, properties: dict | None = None) -> DataFrame:
     """The daily run in one application: build the listing and the history,
     stage the run's snapshot files, load the base tables, publish the reports.
 
-    The history is computed once and stored before anything reads it.
+    The history is computed once and stored before anything reads it. With
+    ``jdbc_url`` the validated base tables and the reports are also replaced in
+    the database.
     """
     listing_ids = listing_with_ids(master, pages, country)
     history_path = f"{root}/_work/{run_date}/history"
@@ -148,7 +170,11 @@ def daily_refresh(spark: SparkSession, master: DataFrame, pages: DataFrame, raw_
         "run_unprofiled_symbols": unprofiled_symbols(listing_ids),
         "run_missing_symbols": missing_symbols(symbol_universe(master, country), raw_bars),
     }, root)
-    publish_reports(spark, root)
+    if jdbc_url is not None:
+        publish_to_database(spark, root, ["stocks_list", "stocks_historical"], jdbc_url, properties,
+                            {"stocks_list": "symbol VARCHAR(50)",
+                             "stocks_historical": "symbol VARCHAR(50)"})
+    publish_reports(spark, root, jdbc_url=jdbc_url, properties=properties)
     return table_counts(spark, root, ["stocks_list", "stocks_historical", "quarantine_stocks_list",
                                       "quarantine_stocks_historical", "run_unprofiled_symbols",
                                       "run_missing_symbols", *REPORT_NAMES])

@@ -44,3 +44,15 @@ def test_daily_refresh_publishes_everything(spark, small):
     summary = {r.table_name: r.n_rows for r in runs.daily_refresh(spark, small).collect()}
     assert set(W.REPORT_NAMES) <= set(summary)
     assert summary["stocks_historical"] > 0 and summary["summary_stock_price_monthly"] > 0
+
+
+def test_daily_refresh_publishes_to_a_database(spark, small):
+    from marketbars.plans.staging import embedded_database_url
+    from marketbars.sources.jdbc import read_jdbc
+    from marketbars.sources.tables import read_listing_master, read_profile_pages, read_raw_bars
+    url = embedded_database_url()
+    root = new_work_dir(spark, "t-db")
+    W.daily_refresh(spark, read_listing_master(spark, small), read_profile_pages(spark, small),
+                    read_raw_bars(spark, small), root, "2027-01-08", jdbc_url=url)
+    for name in ["stocks_list", "stocks_historical", *W.REPORT_NAMES]:
+        assert_same_rows(read_jdbc(spark, url, name), spark.read.parquet(f"{root}/{name}"), rel=0.0)
