@@ -108,6 +108,22 @@ def load_warehouse(spark: SparkSession, listing_ids: DataFrame, history: DataFra
     return spark.read.parquet(f"{root}/stocks_historical")
 
 
+def load_staged_run(spark: SparkSession, run_folder: str, root: str) -> DataFrame:
+    """Load a staged run folder (``stock_list.csv`` plus one CSV per symbol)
+    into the warehouse with the same checks as :func:`load_warehouse`.
+
+    Staged listings carry no security id, so of a repeated symbol the row with
+    the smallest (isin, name, full_name, tag) is kept; the others are set aside.
+    """
+    from marketbars import schemas
+    from marketbars.sources.files import read_staged_run
+
+    listing, history = read_staged_run(spark, run_folder, schemas.STOCKS_LIST, schemas.STOCKS_HISTORICAL)
+    order = Window.partitionBy("symbol").orderBy("isin", "name", "full_name", "tag")
+    ranked = listing.withColumn("id", -F.row_number().over(order).cast("long"))
+    return load_warehouse(spark, ranked.select("id", *LISTING_COLUMNS), history, root)
+
+
 def table_counts(spark: SparkSession, root: str, names) -> DataFrame:
     """(table_name, n_rows) of stored tables, read lazily from the warehouse."""
     parts = [spark.read.parquet(f"{root}/{n}").agg(F.count(F.lit(1)).alias("n_rows"))

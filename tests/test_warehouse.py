@@ -56,3 +56,16 @@ def test_daily_refresh_publishes_to_a_database(spark, small):
                     read_raw_bars(spark, small), root, "2027-01-08", jdbc_url=url)
     for name in ["stocks_list", "stocks_historical", *W.REPORT_NAMES]:
         assert_same_rows(read_jdbc(spark, url, name), spark.read.parquet(f"{root}/{name}"), rel=0.0)
+
+
+def test_load_staged_run_equals_direct_load(spark, small):
+    from marketbars.plans.staging import stage_history_csv, stage_listing_csv
+    from marketbars.sources.tables import read_listing_master, read_profile_pages, read_raw_bars
+    ids = W.listing_with_ids(read_listing_master(spark, small), read_profile_pages(spark, small))
+    hist = H.build_history(read_raw_bars(spark, small))
+    run_folder = new_work_dir(spark, "t-run")
+    stage_listing_csv(ids.select(*schemas.LISTING_COLUMNS), run_folder)
+    stage_history_csv(hist, run_folder)
+    from_files = W.load_staged_run(spark, run_folder, new_work_dir(spark, "t-wh1"))
+    direct = W.load_warehouse(spark, ids, hist, new_work_dir(spark, "t-wh2"))
+    assert_same_rows(from_files, direct, rel=0.0)
