@@ -94,9 +94,17 @@ def header_links(html: str | None, tag: str = "div", css_class: str = HEADER_CLA
     if html is None or (css_class is not None and css_class not in html):
         return None, None
     parser = _HeaderLinks(tag, css_class)
+    # Feed in chunks and stop once the header is complete: the tokenizer keeps
+    # unfinished constructs between feeds, and the rest of the page cannot
+    # change the answer.
+    chunk = 8192
     try:
-        parser.feed(html)
-        parser.close()
+        for at in range(0, len(html), chunk):
+            parser.feed(html[at:at + chunk])
+            if parser.state == "done":
+                break
+        else:
+            parser.close()
     except Exception:  # a tokenizer error on broken markup means no header
         return None, None
     return parser.result()
