@@ -117,7 +117,7 @@ def test_approx_close_quantiles_rank_error(hist):
             assert sum(x <= v for x in values) / n >= q - 0.01
 
 
-def test_checks_on_planted_faults(spark):
+def test_integrity_rules_on_planted_faults(spark):
     listing = spark.createDataFrame([
         ("AAA", "I1", "n", "f", "t", "Banks", "Fin"),
         ("AAA", "I2", "n", "f", "t", "Banks", "Fin"),
