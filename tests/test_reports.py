@@ -91,3 +91,28 @@ def test_published_latest_reports_match_oracle(spark, medium):
                      oracle(medium, over_history(R.STOCK_PRICE_2ND_LATEST_SQL)))
     assert_same_rows(runs.percentage_change_close_latest(spark, medium),
                      oracle(medium, over_history(R.PERCENTAGE_CHANGE_CLOSE_LATEST_SQL)), ordered=True)
+
+
+def _history_rows(spark, rows):
+    return spark.createDataFrame(rows, schemas.STOCKS_HISTORICAL)
+
+
+def test_rank_ties_on_a_repeated_latest_date(spark):
+    d = dt.date
+    row = lambda day, close: ("T", day, 1.0, 1.0, 1.0, close, 1, 1, None, None, None)
+    h = _history_rows(spark, [row(d(2024, 5, 2), 10.0), row(d(2024, 5, 3), 11.0), row(d(2024, 5, 3), 12.0)])
+    assert R.stock_price_1st_latest(h, "2024-12-31").count() == 2
+    assert R.stock_price_2nd_latest(h, "2024-12-31").count() == 0
+    assert R.percentage_change_close_latest(h, "2024-12-31").count() == 0
+
+
+def test_industry_text_kept_as_extracted(spark):
+    d = dt.date(2024, 5, 2)
+    h = _history_rows(spark, [(s, d, 1.0, 1.0, 1.0, 1.0, 1, 10, None, None, None) for s in "ABCD"])
+    listing = spark.createDataFrame([
+        ("A", None, "n", "f", "t", None, None), ("B", None, "n", "f", "t", "", None),
+        ("C", None, "n", "f", "t", " ", None), ("D", None, "n", "f", "t", "Banks", None)],
+        schemas.STOCKS_LIST)
+    got = {r.industry: (r.total_market_cap, r.count_symbol)
+           for r in R.total_market_cap_industry(h, listing).collect()}
+    assert got == {" ": (10, 1), "Banks": (10, 1)}
