@@ -76,3 +76,16 @@ def test_per_symbol_year_work_reuses_symbol_partitioning(spark, small):
     # Only the two exchanges of the history itself: the (symbol, year) window and
     # aggregate are satisfied by the hash partitioning on symbol.
     assert top.count("Exchange") == 2
+
+
+def test_snapshot_run_reads_one_folder(spark, small):
+    from pyspark.sql import functions as F
+    from marketbars.plans import staging as S
+    store = new_work_dir(spark, "t-snap-plan")
+    raw = read_raw_bars(spark, small)
+    S.stage_snapshots(raw, store, rerun_latest=False)
+    run = raw.agg(F.max("run_date")).first()[0]
+    one = S.read_snapshot_run(spark, store, run)
+    plan = plan_of(one)
+    assert "PartitionFilters: [isnotnull(run_date" in plan and "= " + str(run) in plan
+    assert one.count() == raw.where(F.col("run_date") == F.lit(run)).count()
