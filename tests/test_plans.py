@@ -89,3 +89,17 @@ def test_snapshot_run_reads_one_folder(spark, small):
     plan = plan_of(one)
     assert "PartitionFilters: [isnotnull(run_date" in plan and "= " + str(run) in plan
     assert one.count() == raw.where(F.col("run_date") == F.lit(run)).count()
+
+
+def test_store_merge_reads_only_touched_buckets(spark, small):
+    from pyspark.sql import functions as F
+    from marketbars.plans import incremental as I
+    raw = read_raw_bars(spark, small)
+    store = I.HistoryStore(spark, new_work_dir(spark, "t-bucket-plan"), buckets=16)
+    store.replace(I.stored_rows(raw))
+    one_symbol = raw.where(F.col("symbol") == raw.select("symbol").first()[0])
+    staging, batch = store.stage_batch(one_symbol)
+    plan = plan_of(store.touched(batch))
+    # One touched bucket: Spark states the pruning filter as an equality.
+    assert "PartitionFilters: [isnotnull(bucket" in plan and "(bucket#" in plan
+    store._remove(staging)
