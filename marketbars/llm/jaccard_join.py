@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.common import documents, mix, slices, stored, table, text_bytes
 from marketbars.llm.components import connected_components
+from marketbars.llm.hashing import TextHashes
 
 WIDTH = 5
 THRESHOLD_PERCENT = 80
@@ -30,22 +31,6 @@ BUCKET_BYTES = 8 << 20
 SLICE_BYTES = 8 << 20
 VERIFY_COST = 4
 
-_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_LOWER = np.arange(256, dtype=np.uint64)
-_LOWER[65:91] += np.uint64(32)
-_BYTE_KEYS = mix(_LOWER + np.uint64(0x9E3779B97F4A7C15))
-_BASE = 0xD6E8FEB86659FD93
-_POWERS: list[np.ndarray] = []
-
-
-def _powers(n: int) -> list[np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
-    if not _POWERS or len(_POWERS[0]) < n:
-        size = max(n, SLICE_BYTES + 1)
-        _POWERS[:] = [np.cumprod(np.full(size, b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 2**64))]
-    return _POWERS
-
-
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = WIDTH):
     """The sorted distinct shingle hashes of every text, one array each.
 
@@ -53,22 +38,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = WIDTH):
     A text of fewer than ``width`` words has its whole sequence as one shingle,
     and a text without words has none.
     """
-    n = len(data)
-    power, inverse = _powers(n + 1)
-    word = np.zeros(n + 1, bool)
-    word[:n] = ~_SPACE[data]
-    before = np.empty(n + 1, bool)
-    before[0], before[1:] = False, word[:-1]
-    edge = offsets[(offsets > 0) & (offsets < n)]
-    starts = word & ~before
-    starts[edge] = word[edge]
-    ends = before & ~word
-    ends[edge] |= before[edge]
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_KEYS[data] * power[:n], out=total[1:])
-    words = mix((total[ends] - total[starts]) * inverse[starts])
-    bounds = np.searchsorted(starts, offsets)
+    words, bounds = TextHashes(data, offsets).words()
     factor = np.uint64(0x9E3779B97F4A7C15)
     joined = words[:max(0, len(words) - width + 1)].copy()
     for k in range(1, width):
