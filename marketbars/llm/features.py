@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -108,6 +110,14 @@ class Sample:
                                         ).reshape(self.n, len(STATISTICS))
         self.columns = {c: got[c].to_numpy() for c in (*columns, *extra)}
 
+    def only(self, features: np.ndarray) -> Sample:
+        """The same texts with the marked features alone."""
+        kept = features[self.feature]
+        less = copy(self)
+        less.bounds = np.concatenate(([0], np.cumsum(kept)))[self.bounds]
+        less.feature, less.count = self.feature[kept], self.count[kept]
+        return less
+
     def batches(self, size: int, random: np.random.Generator):
         """Random mini-batches: the rows, each entry's place among them, and the entries."""
         order = random.permutation(self.n)

@@ -35,10 +35,16 @@ class OrdinalRegression:
         """The likelihood of every grade from 1 up, or a higher one."""
         return _sigmoid(severity[:, None] - self.threshold)
 
-    def fit(self, sample: Sample, grade, epochs=8, size=256, rate=0.3, sparsity=2e-4, seed=1):
-        """Minimise the negative log-likelihood by AdaGrad; weights of little use become zero."""
+    def fit(self, sample: Sample, grade, epochs=40, size=256, rate=0.3, sparsity=2e-4,
+            n_used=1024, seed=1):
+        """Minimise the negative log-likelihood by AdaGrad.
+
+        Only the ``n_used`` features that tell toxic texts best from clean ones
+        get a weight; others could only be learnt by heart.
+        """
         random = np.random.default_rng(seed)
         grade = grade.astype(int)
+        sample = sample.only(telling_features(sample, grade > 0, len(self.weight), n_used))
         seen, seen_threshold = np.full(self.weight.shape, 1e-3, np.float32), np.full(self.threshold.shape, 1e-3)
         for _ in range(epochs):
             for rows, place, entry in sample.batches(size, random):
@@ -67,6 +73,19 @@ class OrdinalRegression:
         return self
 
 
+def telling_features(sample: Sample, toxic, n_features: int, n_used: int) -> np.ndarray:
+    """Marks the features whose share of toxic texts differs most, in standard errors, from clean ones."""
+    held = np.bincount(sample.feature, minlength=n_features)
+    bad = np.bincount(sample.feature, np.repeat(toxic, np.diff(sample.bounds)), n_features)
+    n, n_bad = max(sample.n, 1), toxic.sum()
+    share = held / n
+    error = np.sqrt(share * (1 - share) * (1 / (n_bad + 1) + 1 / (n - n_bad + 1))) + 1 / n
+    score = np.abs(bad / (n_bad + 1) - (held - bad) / (n - n_bad + 1)) / error
+    mark = np.zeros(n_features, bool)
+    mark[np.argsort(-score, kind="stable")[:n_used]] = True
+    return mark & (held > 1)
+
+
 def severity_grades(sample: Sample, toxic, n_grades: int = N_GRADES) -> np.ndarray:
     """Grades from labels that only tell toxic from clean documents.
 
