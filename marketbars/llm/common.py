@@ -36,9 +36,9 @@ def held_out(doc_id="doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def tokenizer_folder() -> str:
-    """The folder of tokenizer files that the environment names."""
-    return os.environ["TOKENIZER_DIR"]
+def tokenizer_path() -> str:
+    """The byte-level vocabulary in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def mix(x: np.ndarray) -> np.ndarray:

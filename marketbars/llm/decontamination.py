@@ -148,16 +148,42 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     executors in blocks of a fixed size, each for one pass over the documents.
     Null or empty texts and items match nothing; repeated rows repeat their copies.
     """
+    found = None
+    for fragments in _blocks(benchmark):
+        more = documents(docs).mapInArrow(_finder(docs.sparkSession.sparkContext.broadcast(fragments)), LEAKS)
+        found = more if found is None else found.union(more)
+    return found
+
+
+def _blocks(benchmark: DataFrame):
+    """The benchmark's fragments, in blocks of about BLOCK_BYTES of text."""
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // BLOCK_BYTES
-    context, found = docs.sparkSession.sparkContext, None
     for block in range(n_blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        shared = context.broadcast(Fragments.of(part["item_id"].to_pylist(), part["text"].to_pylist()))
-        more = documents(docs).mapInArrow(_finder(shared), LEAKS)
-        found = more if found is None else found.union(more)
-    return found
+        yield Fragments.of(part["item_id"].to_pylist(), part["text"].to_pylist())
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose texts hold no copy of a benchmark passage, with all their columns."""
+    for fragments in _blocks(benchmark):
+        docs = docs.mapInArrow(_keeper(docs.sparkSession.sparkContext.broadcast(fragments)), docs.schema)
+    return docs
+
+
+def _keeper(shared):
+    def keep(batches):
+        for batch in batches:
+            clean = np.ones(batch.num_rows, bool)
+            data, offsets = text_bytes(batch["text"].fill_null(""))
+            for start, end in slices(offsets, SLICE_BYTES):
+                with np.errstate(over="ignore"):
+                    for text, *_ in shared.value.find(data[offsets[start]:offsets[end]],
+                                                      offsets[start:end + 1] - offsets[start]):
+                        clean[start + text] = False
+            yield batch.filter(pa.array(clean))
+    return keep
 
 
 def _finder(shared):

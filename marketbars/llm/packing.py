@@ -10,7 +10,6 @@ a smaller one elsewhere. Each step raises the sum of squared fills.
 
 from __future__ import annotations
 
-import os
 import re
 import sys
 from array import array
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbars.llm.common import documents, stored, table, tokenizer_folder
+from marketbars.llm.common import documents, stored, table, tokenizer_path
 
 CAPACITY = 2048
 END_OF_TEXT = 0
@@ -296,7 +295,6 @@ def _group_packer(schema, capacity, base):
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces, their place in the packed sequences and a checksum of their ids."""
-    tokenizer = os.path.join(tokenizer_folder(), "byte_bpe_50k.tiktoken")
-    pieces = token_pieces(table(spark, folder, "documents"), tokenizer)
+    pieces = token_pieces(table(spark, folder, "documents"), tokenizer_path())
     return pack(pieces.select("doc_id", "piece", "start", "length",
                               F.crc32("ids").alias("ids_crc32")))

@@ -109,6 +109,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     return OrdinalRegression(N_FEATURES, N_GRADES).fit(sample, severity_grades(sample, sample.columns["toxic"]))
 
 
+def _graded(fitted: OrdinalRegression, batch):
+    """For runs of a batch's texts: first row, end row, severity, grade and whether they are toxic."""
+    for start, end, f in featured(batch, N_FEATURES):
+        above = fitted.at_least(np.bincount(f.text, fitted.weight[f.feature], f.n))
+        ones = np.ones((f.n, 1))
+        likely = np.hstack([ones, above]) - np.hstack([above, 0 * ones])
+        empty = np.bincount(f.text, minlength=f.n) == 0
+        yield (start, end, np.where(empty, 0.0, above.sum(1)), np.where(empty, 0, likely.argmax(1)),
+               (above[:, 0] >= REJECT) & ~empty)
+
+
 def grade_toxicity(docs: DataFrame, model: OrdinalRegression) -> DataFrame:
     """doc_id, severity (the expected grade from 0), grade (the likeliest) and toxic.
 
@@ -118,22 +129,28 @@ def grade_toxicity(docs: DataFrame, model: OrdinalRegression) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
-        fitted = shared.value
         for batch in batches:
-            for start, end, f in featured(batch, N_FEATURES):
-                above = fitted.at_least(np.bincount(f.text, fitted.weight[f.feature], f.n))
-                ones = np.ones((f.n, 1))
-                likely = np.hstack([ones, above]) - np.hstack([above, 0 * ones])
-                empty = np.bincount(f.text, minlength=f.n) == 0
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(start, end - start),
-                    pa.array(np.where(empty, 0.0, above.sum(1))),
-                    pa.array(np.where(empty, 0, likely.argmax(1)), pa.int32()),
-                    pa.array((above[:, 0] >= REJECT) & ~empty)], names=["doc_id", "severity", "grade", "toxic"])
+            for start, end, severity, grade, toxic in _graded(shared.value, batch):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, end - start), pa.array(severity), pa.array(grade, pa.int32()),
+                     pa.array(toxic)], names=["doc_id", "severity", "grade", "toxic"])
 
     return documents(docs).mapInArrow(score, "doc_id long, severity double, grade int, toxic boolean")
 
 
+def without_toxic(docs: DataFrame, model: OrdinalRegression) -> DataFrame:
+    """The rows of ``docs`` that are not toxic, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches):
+        for batch in batches:
+            texts = pa.RecordBatch.from_arrays([batch["text"].fill_null("")] * 2, names=["doc_id", "text"])
+            toxic = [part[-1] for part in _graded(shared.value, texts)]
+            yield batch.filter(pa.array(~np.concatenate(toxic))) if toxic else batch
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's expected toxicity grade."""
     docs = table(spark, folder, "documents")
