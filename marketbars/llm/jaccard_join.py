@@ -8,7 +8,7 @@ are asked for before a pair is verified.
 1. Every document's shingle hashes are dealt to buckets by hash, in packed
    arrays. A bucket finds how many documents hold each token and sends the
    shared ones back. A document that shares too few can have no partner.
-2. Equal sets become one. For each prefix token, the document with the largest
+2. Equal sets become one, and tokens are counted again. For each prefix token, the document with the largest
    shared part is the hub; hubs are compared with all holders of their tokens.
 3. What is still in another component than its token's hub is compared with all
    holders, so no link between components is missed.
@@ -112,24 +112,31 @@ def _needed(n, percent):
     return -(-n * percent // 100)
 
 
-def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = THRESHOLD_PERCENT) -> DataFrame:
+def shared_prefixes(source: DataFrame, n_buckets: int, width: int = WIDTH,
+                    percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """The documents that can have a partner, with their shared tokens from rare to frequent.
 
+    ``source`` has texts, or the sets that an earlier call returned.
+
     Columns: doc_id, n (set size), tokens (those that other documents hold too),
     prefix (how many of them to join on) and matches (how many a pair must share).
     """
-    source = documents(docs)
-    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = min(1 << 15, 1 << max(4, (int(size) // BUCKET_BYTES).bit_length()))
+    def packed(ids, sizes, counts, keys):
+        return pa.RecordBatch.from_arrays(_dealt(
+            (keys % np.uint64(n_buckets)).astype(np.uint16), np.repeat(ids, counts),
+            np.repeat(sizes, counts), keys, np.zeros(len(keys), np.int32)), names=_names)
 
     def deal(batches):
         for batch in batches:
             for ids, sets in _shingled(batch, width):
                 counts = np.array([len(s) for s in sets], np.int32)
-                keys = np.concatenate(sets)
-                yield pa.RecordBatch.from_arrays(_dealt(
-                    (keys % np.uint64(n_buckets)).astype(np.uint16), np.repeat(ids, counts),
-                    np.repeat(counts, counts), keys, np.zeros(len(keys), np.int32)), names=_names)
+                yield packed(ids, counts, counts, np.concatenate(sets))
+
+    def deal_sets(batches):
+        for batch in batches:
+            tokens = batch["tokens"]
+            yield packed(batch["doc_id"].to_numpy(), batch["n"].to_numpy(), np.diff(tokens.offsets.to_numpy()),
+                         tokens.flatten().to_numpy().view(np.uint64))
 
     def count_holders(group):
         docs_, sizes, keys, _ = _gathered(group)
@@ -166,7 +173,7 @@ def shared_prefixes(docs: DataFrame, width: int = WIDTH, percent: int = THRESHOL
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
                                     names=["doc_id", "n", "tokens", "prefix", "matches"])
 
-    return (source.mapInArrow(deal, _PACKED)
+    return (source.mapInArrow(deal if "text" in source.columns else deal_sets, _PACKED)
             .groupBy("bucket").applyInArrow(count_holders, _PACKED)
             .groupBy("bucket").applyInArrow(
                 choose_prefixes, "doc_id long, n int, tokens array<long>, prefix int, matches int"))
@@ -188,9 +195,12 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int, *more) -> DataF
     """Pairs that share enough prefix tokens and whose sizes allow the similarity."""
     left = left.select("token", *(F.col(c).alias(f"{c}_a") for c in left.columns if c != "token"))
     right = right.select("token", *(F.col(c).alias(f"{c}_b") for c in right.columns if c != "token"))
-    shared, total = F.least("shared_a", "shared_b"), F.col("n_a") + F.col("n_b")
+    # A similar pair has at least so many common tokens, so its first few lie early in both sets.
+    common = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent) - F.lit(1e-9))
+    early = common - F.least("matches_a", "matches_b")
     joined = left.join(right, "token").where(
-        (F.col("doc_a") != F.col("doc_b")) & (shared * (100 + percent) >= total * percent)
+        (F.col("doc_a") != F.col("doc_b"))
+        & (F.col("shared_a") - F.col("place_a") > early) & (F.col("shared_b") - F.col("place_b") > early)
         & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
     for condition in more:
         joined = joined.where(condition)
@@ -208,7 +218,10 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = THRESH
     doc_id. Documents without links, words or text have no row. Rows that repeat
     a doc_id must repeat its text. Links between equal sets are not expanded.
     """
-    found = stored(shared_prefixes(docs, width, percent), "shared_prefixes")
+    source = documents(docs).where("doc_id IS NOT NULL")
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_buckets = min(1 << 15, 1 << max(4, (int(size) // BUCKET_BYTES).bit_length()))
+    found = stored(shared_prefixes(source, n_buckets, width, percent), "shared_prefixes")
     # Equal sets: all their tokens are shared, so equal arrays of full length.
     keyed = found.withColumn("same", F.when(F.size("tokens") == F.col("n"), F.sha2(
         F.array_join(F.array_sort("tokens"), ",").cast("binary"), 256)).otherwise(F.col("doc_id").cast("string")))
@@ -216,24 +229,26 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = THRESH
     first = members.groupBy("same").agg(F.min("doc_id").alias("first"))
     copies = members.join(first, "same").where("doc_id <> first").select(
         F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    sets = stored(found.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-                  .dropDuplicates(["doc_id"]), "sets")
+    # Holders are counted anew, now that copies no longer make a token look shared.
+    distinct = found.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    sets = stored(shared_prefixes(distinct.dropDuplicates(["doc_id"]), n_buckets, width, percent), "sets")
     holders = stored(sets.select(
-        F.explode(F.slice("tokens", F.lit(1), F.col("prefix"))).alias("token"), F.col("doc_id").alias("doc"),
+        F.posexplode(F.slice("tokens", F.lit(1), F.col("prefix"))).alias("place", "token"), F.col("doc_id").alias("doc"),
         "n", F.size("tokens").alias("shared"), "matches"), "holders")
     central = F.struct(F.col("shared") / F.col("n"), F.col("n"), -F.col("doc"))
     hub = stored(holders.groupBy("token").agg(F.max_by("doc", central).alias("hub"), F.count("*").alias("held"))
                  .where("held > 1").drop("held"), "hubs")
-    hubs = hub.select(F.col("hub").alias("doc")).distinct()
-    links = stored(_verified(_candidates(holders.join(hubs, "doc", "left_semi"), holders, percent), sets, percent),
-                   "links")
+    central = holders.join(hub, "token").where("doc <> hub").select(
+        F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
+    links = stored(_verified(central, sets, percent), "links")
     known = connected_components(links)
     placed = stored(holders.join(known.withColumnRenamed("node", "doc"), "doc", "left")
                     .withColumn("component", F.coalesce("component", "doc")), "placed")
     center = placed.join(hub, "token").where("doc = hub").select("token", F.col("component").alias("center"))
-    apart = placed.join(center, "token").where("component <> center").drop("center")
-    late = _verified(_candidates(apart, placed, percent, F.col("component_a") != F.col("component_b")),
-                     sets, percent)
+    placed = placed.join(center, "token").withColumn("apart", F.col("component") != F.col("center"))
+    late = _verified(_candidates(
+        placed.where("apart"), placed, percent, F.col("component_a") != F.col("component_b"),
+        ~F.col("apart_b") | (F.col("doc_a") < F.col("doc_b"))), sets, percent)
     return connected_components(links.union(late).union(copies))
 
 
