@@ -1,26 +1,17 @@
-"""Next-day opening-price forecasting for every symbol in parallel.
-
-Spark prepares everything: per-symbol min-max scalers fitted on training rows
-only, scaled series, and the 60-row look-back windows. Only the network's
-training and scoring cross into Python, one symbol per group through Arrow:
-training with ``groupBy(symbol).applyInPandas`` (the windows are already
-clustered by symbol, so no shuffle), scoring with a cogroup of each symbol's
-windows and its single model row, so the model's weights are never joined onto
-every window. One symbol's data is bounded by the trading calendar.
+"""Inputs of a next-day forecaster of the opening price, for every symbol.
+
+Per-symbol min-max scalers are fitted on training rows only. The scaled series
+then give look-back windows for training and scoring, and a report of the
+symbols that have too few rows. One symbol's data is bounded by the calendar.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from marketbars import schemas
-from marketbars.operators.lstm import LSTMConfig, predict, stable_seed, train
 from marketbars.operators.sequences import lookback_windows
 
 DEFAULT_CUTOFF = "2022-01-01"
-FULL_CONFIG = LSTMConfig()
 
 
 def _cutoff(cutoff):
@@ -62,23 +53,6 @@ def invert_scaler(values: DataFrame, scalers: DataFrame, value_col: str = "scale
     return joined.select(*keep, (F.col(value_col) * _range() + F.col("lo")).alias(out_col))
 
 
-def spread_by_symbol(scaled: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition the scaled series by symbol into a fixed number of partitions.
-
-    Training is compute-heavy but its input is small, so adaptive execution
-    would coalesce the windows' shuffle into a few tasks and train symbols one
-    after another. An explicit partition count is kept as is; the windows and
-    the grouped training reuse this partitioning without another exchange.
-    """
-    spark = scaled.sparkSession
-    if partitions is None:
-        # Several small tasks per core let the scheduler even out the uneven
-        # number of symbols that hashing puts in each partition.
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                         4 * spark.sparkContext.defaultParallelism)
-    return scaled.repartition(partitions, "symbol")
-
-
 def training_windows(scaled: DataFrame, lookback: int = 60) -> DataFrame:
     """Per symbol and training row with ``lookback`` earlier training rows:
     the previous scaled opens (oldest first) and this row's scaled open."""
@@ -88,7 +62,7 @@ def training_windows(scaled: DataFrame, lookback: int = 60) -> DataFrame:
         "symbol", "date", "features", F.col("scaled").alias("label"))
 
 
-def scoring_windows(scaled: DataFrame, lookback: int = 60, keep_open: bool = False) -> DataFrame:
+def scoring_windows(scaled: DataFrame, lookback: int = 60) -> DataFrame:
     """One window per test row from the ``lookback`` actual scaled opens before
     it in the whole series, reaching back into training rows.
 
@@ -103,10 +77,8 @@ def scoring_windows(scaled: DataFrame, lookback: int = 60, keep_open: bool = Fal
         "n_train", F.count(F.when(F.col("is_train"), 1)).over(whole))
     needed = positioned.where(F.col("pos") > F.col("n_train") - lookback).drop("pos", "n_train")
     w = lookback_windows(needed, "scaled", lookback)
-    cols = ["symbol", "date", "features", F.col("scaled").alias("label")]
-    if keep_open:
-        cols.append("open")
-    return w.where(~F.col("is_train") & (F.size("features") == lookback)).select(*cols)
+    return w.where(~F.col("is_train") & (F.size("features") == lookback)).select(
+        "symbol", "date", "features", F.col("scaled").alias("label"))
 
 
 def forecast_eligibility(history: DataFrame, cutoff=DEFAULT_CUTOFF, lookback: int = 60) -> DataFrame:
@@ -128,93 +100,6 @@ def forecast_skipped_symbols(history: DataFrame, cutoff=DEFAULT_CUTOFF, lookback
     return e.where(F.col("reason").isNotNull()).select("symbol", "reason", "n_train", "n_test")
 
 
-def _fit_group(cfg: LSTMConfig, salt: int):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")  # grouped data arrives in no particular order
-        symbol = pdf["symbol"].iloc[0]
-        x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-        y = pdf["label"].to_numpy(dtype=np.float64)
-        weights, loss = train(cfg, x, y, stable_seed(symbol, salt))
-        return pd.DataFrame({"symbol": [symbol], "config": [cfg.to_json()],
-                             "weights": [weights.tolist()], "n_samples": [len(y)],
-                             "train_loss": [loss]})
-    return fit
-
-
-def train_forecasters(train_windows: DataFrame, score_windows: DataFrame,
-                      cfg: LSTMConfig = FULL_CONFIG, salt: int = 0) -> DataFrame:
-    """One trained network per qualifying symbol, all symbols in parallel.
-
-    A symbol qualifies when it has training windows (more than ``lookback``
-    training rows) and at least one scoring window. Seeds come from a stable
-    hash of the symbol, so a rerun gives the same weights.
-    """
-    scored = score_windows.select("symbol").distinct()
-    eligible = train_windows.join(scored, "symbol", "left_semi")
-    return eligible.groupBy("symbol").applyInPandas(_fit_group(cfg, salt), schemas.MODELS)
-
-
-def _score_group(windows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
-    if windows.empty or models.empty:
-        return pd.DataFrame({"symbol": pd.Series([], dtype=object),
-                             "date": pd.Series([], dtype=object),
-                             "predicted_scaled": pd.Series([], dtype="float64")})
-    model = models.iloc[0]
-    cfg = LSTMConfig.from_json(model["config"])
-    x = np.stack(windows["features"].to_numpy()).astype(np.float64)
-    pred = predict(cfg, np.asarray(model["weights"], dtype=np.float64), x)
-    return pd.DataFrame({"symbol": windows["symbol"].to_numpy(), "date": windows["date"].to_numpy(),
-                         "predicted_scaled": pred})
-
-
-def predict_open(score_windows: DataFrame, models: DataFrame, scalers: DataFrame) -> DataFrame:
-    """Predicted open of every scoring window of a symbol with a model.
-
-    Inputs are actual opens only; predictions are never fed back.
-    """
-    scored = score_windows.select("symbol", "date", "features").groupBy("symbol").cogroup(
-        models.groupBy("symbol")).applyInPandas(
-        _score_group, "symbol string, date date, predicted_scaled double")
-    restored = invert_scaler(scored, scalers, "predicted_scaled", "predicted_open")
-    return restored.select("symbol", "date", "predicted_open")
-
-
-def forecast_error(forecast: DataFrame) -> DataFrame:
-    """Per symbol: n, mean absolute error, root mean squared error and mean
-    absolute percentage error (over actual opens above zero, as a fraction)."""
-    err = F.col("predicted_open") - F.col("actual_open")
-    return forecast.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(err)).alias("mae"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.avg(F.when(F.col("actual_open") > 0, F.abs(err) / F.col("actual_open"))).alias("mape"))
-
-
-def forecast_open(history: DataFrame, store: str, cutoff=DEFAULT_CUTOFF,
-                  cfg: LSTMConfig = FULL_CONFIG) -> DataFrame:
-    """History to actual and predicted opens for every qualifying symbol.
-
-    Scalers, models and skipped symbols are stored under ``store``
-    (``scalers``, ``models``, ``skipped``), so training runs exactly once and
-    the predictions read the stored models.
-    """
-    spark = history.sparkSession
-    scalers = fit_scaler(history, cutoff)
-    scalers.write.mode("overwrite").parquet(f"{store}/scalers")
-    scalers = spark.read.parquet(f"{store}/scalers")
-    forecast_skipped_symbols(history, cutoff, cfg.lookback).write.mode("overwrite").parquet(
-        f"{store}/skipped")
-    scaled = spread_by_symbol(apply_scaler(history, scalers, cutoff))
-    train_w = training_windows(scaled, cfg.lookback)
-    score_w = scoring_windows(scaled, cfg.lookback, keep_open=True)
-    train_forecasters(train_w, score_w, cfg).write.mode("overwrite").parquet(f"{store}/models")
-    models = spark.read.parquet(f"{store}/models")
-    predicted = predict_open(score_w, models, scalers)
-    actual = score_w.select("symbol", "date", F.col("open").alias("actual_open"))
-    return actual.join(predicted, ["symbol", "date"]).select(
-        "symbol", "date", "actual_open", "predicted_open")
-
-
 # DuckDB statements of the forecasting inputs over a ``stocks_historical`` view,
 # used by the tests as independent oracles (cutoff 2022-01-01, look-back 60).
 FIT_SCALER_SQL = """

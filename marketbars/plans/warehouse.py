@@ -146,15 +146,13 @@ def publish_to_database(spark: SparkSession, root: str, names, url: str,
                              column_types=(key_types or {}).get(name))
 
 
-def publish_reports(spark: SparkSession, root: str, as_of=None, jdbc_url: str | None = None,
+def publish_reports(spark: SparkSession, root: str, as_of, jdbc_url: str | None = None,
                     properties: dict | None = None) -> DataFrame:
     """Compute the seven reports from the stored base tables and replace each
     published copy (and, with ``jdbc_url``, each database table).
-    ``as_of`` defaults to the latest stored trading date."""
+    The latest-bar reports cover the calendar year of ``as_of``."""
     history = spark.read.parquet(f"{root}/stocks_historical")
     listing = spark.read.parquet(f"{root}/stocks_list")
-    if as_of is None:
-        as_of = history.agg(F.max("date")).scalar()
     tables = reports.all_reports(history, listing, as_of)
     _replace(spark, tables, root)
     if jdbc_url is not None:
@@ -163,20 +161,24 @@ def publish_reports(spark: SparkSession, root: str, as_of=None, jdbc_url: str |
 
 
 def daily_refresh(spark: SparkSession, master: DataFrame, pages: DataFrame, raw_bars: DataFrame,
-                  root: str, run_date: str, country: str = DEFAULT_COUNTRY,
+                  root: str, run_date: str, country: str = DEFAULT_COUNTRY, as_of=None,
                   jdbc_url: str | None = None, properties: dict | None = None) -> DataFrame:
     """The daily run in one application: build the listing and the history,
     stage the run's snapshot files, load the base tables, publish the reports.
 
-    The history is computed once and stored before anything reads it. With
+    Listing and history are computed once and stored before anything reads them.
+    Reports cover the year of ``as_of``, by default that of the run. With
     ``jdbc_url`` the validated base tables and the reports are also replaced in
     the database.
     """
-    listing_ids = listing_with_ids(master, pages, country)
+    listing_path = f"{root}/_work/{run_date}/listing"
+    listing_with_ids(master, pages, country).write.mode("overwrite").parquet(listing_path)
+    listing_ids = spark.read.parquet(listing_path)
     history_path = f"{root}/_work/{run_date}/history"
     build_history(raw_bars).write.mode("overwrite").parquet(history_path)
     history = spark.read.parquet(history_path)
-    snapshot = f"{root}/snapshots/{run_date}"
+    # A repeated run of one date stages its files anew, beside those of the first.
+    snapshot = f"{root}/snapshots/{run_date}/{uuid.uuid4().hex[:12]}"
     stage_listing_csv(listing_ids.select(*LISTING_COLUMNS), snapshot)
     stage_history_csv(history, snapshot)
     load_warehouse(spark, listing_ids, history, root)
@@ -190,7 +192,7 @@ def daily_refresh(spark: SparkSession, master: DataFrame, pages: DataFrame, raw_
         publish_to_database(spark, root, ["stocks_list", "stocks_historical"], jdbc_url, properties,
                             {"stocks_list": "symbol VARCHAR(50)",
                              "stocks_historical": "symbol VARCHAR(50)"})
-    publish_reports(spark, root, jdbc_url=jdbc_url, properties=properties)
+    publish_reports(spark, root, as_of or run_date, jdbc_url=jdbc_url, properties=properties)
     return table_counts(spark, root, ["stocks_list", "stocks_historical", "quarantine_stocks_list",
                                       "quarantine_stocks_historical", "run_unprofiled_symbols",
                                       "run_missing_symbols", *REPORT_NAMES])

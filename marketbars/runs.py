@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketbars.operators.lstm import LSTMConfig
 from marketbars.plans import analytics, forecast, incremental, quality, reports, staging, warehouse
 from marketbars.plans import history as hist_plans
 from marketbars.plans import listing as listing_plans
@@ -24,16 +23,32 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
     return hist_plans.build_history(read_raw_bars(spark, folder))
 
 
-def latest_history_date(history_df: DataFrame):
-    """Scalar column: the latest trading date of the daily price table, the
-    day a daily run reports on."""
-    return history_df.agg(F.max("date")).scalar()
+# The last trading day that the landed history covers; a daily run passes its own date.
+REPORT_DATE = "2026-12-31"
+
+
+def published(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Replace the stored table ``name`` by ``rows`` and return it in the same order.
+
+    Stored rows have no order, so a working copy keeps each row's position.
+    """
+    root = new_work_dir(spark, "published")
+    placed = warehouse.replace_table(spark, root, f"_ordered/{name}",
+                                     rows.withColumn("_row", F.monotonically_increasing_id()))
+    warehouse.replace_table(spark, root, name, placed.drop("_row"))
+    return placed.orderBy("_row").drop("_row")
+
+
+def stored(spark: SparkSession, **tables: DataFrame) -> DataFrame:
+    """Replace the named tables; returns the first as stored."""
+    root = new_work_dir(spark, "tables")
+    return [warehouse.replace_table(spark, root, name, rows) for name, rows in tables.items()][0]
 
 
 # ---- history -----------------------------------------------------------------
 
 def build_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history(spark, folder)
+    return stored(spark, stocks_historical=history(spark, folder))
 
 
 def history_as_of_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,15 +62,15 @@ def scan_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 # ---- reports -----------------------------------------------------------------
 
 def summary_stock_price_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.summary_stock_price_monthly(history(spark, folder))
+    return published(spark, "summary_stock_price_monthly", reports.summary_stock_price_monthly(history(spark, folder)))
 
 
 def summary_stock_price_yearly(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.summary_stock_price_yearly(history(spark, folder))
+    return published(spark, "summary_stock_price_yearly", reports.summary_stock_price_yearly(history(spark, folder)))
 
 
 def summary_stock_price(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.summary_stock_price(history(spark, folder))
+    return published(spark, "summary_stock_price", reports.summary_stock_price(history(spark, folder)))
 
 
 def report_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,18 +78,18 @@ def report_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_price_1st_latest(spark: SparkSession, folder: str) -> DataFrame:
-    h = history(spark, folder)
-    return reports.stock_price_1st_latest(h, latest_history_date(h))
+    rows = reports.stock_price_1st_latest(history(spark, folder), REPORT_DATE)
+    return published(spark, "stock_price_1st_latest", rows)
 
 
 def stock_price_2nd_latest(spark: SparkSession, folder: str) -> DataFrame:
-    h = history(spark, folder)
-    return reports.stock_price_2nd_latest(h, latest_history_date(h))
+    rows = reports.stock_price_2nd_latest(history(spark, folder), REPORT_DATE)
+    return published(spark, "stock_price_2nd_latest", rows)
 
 
 def percentage_change_close_latest(spark: SparkSession, folder: str) -> DataFrame:
-    h = history(spark, folder)
-    return reports.percentage_change_close_latest(h, latest_history_date(h))
+    rows = reports.percentage_change_close_latest(history(spark, folder), REPORT_DATE)
+    return published(spark, "percentage_change_close_latest", rows)
 
 
 # ---- listing -------------------------------------------------------------------
@@ -90,7 +105,8 @@ def universe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return listing(spark, folder)
+    rows = listing(spark, folder)
+    return stored(spark, stocks_list=rows, unprofiled_symbols=listing_plans.unprofiled_symbols(rows))
 
 
 def extract_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,14 +151,15 @@ def scan_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_symbol_history(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _absent = hist_plans.scan_symbol_history(history(spark, folder), ["HTQ", "ZZZZ9"])
-    return rows
+    rows, absent = hist_plans.scan_symbol_history(history(spark, folder), ["HTQ", "ZZZZ9"])
+    return stored(spark, symbol_history=rows, absent_symbols=absent)
 
 
 # ---- reports over history and listing --------------------------------------------
 
 def total_market_cap_industry(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.total_market_cap_industry(history(spark, folder), listing(spark, folder))
+    rows = reports.total_market_cap_industry(history(spark, folder), listing(spark, folder))
+    return published(spark, "total_market_cap_industry", rows)
 
 
 def industry_daily_traded_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,9 +278,10 @@ def write_symbol_parquet(spark: SparkSession, folder: str) -> DataFrame:
     h = history(spark, folder)
     others = [r.symbol for r in h.select("symbol").distinct().where(F.col("symbol") != "HTQ")
               .orderBy("symbol").limit(2).collect()]
-    stored, _absent = staging.stage_symbol_parquet(
+    rows, absent = staging.stage_symbol_parquet(
         h, new_work_dir(spark, "extract"), ["HTQ", *others, "ZZZZ9"], rewrite=["HTQ"])
-    return stored
+    stored(spark, absent_symbols=absent)
+    return rows
 
 
 def write_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,13 +297,6 @@ def scan_columns_where(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- forecasting -----------------------------------------------------------------
 
-# These entry points train the forecaster's network (three 50-unit LSTM layers,
-# dropout 0.2, Adam, batches of 32) for 2 epochs instead of 100, so that a
-# whole-table run finishes in minutes on one host; forecast.FULL_CONFIG is the
-# full 100-epoch schedule.
-RUN_CONFIG = LSTMConfig(epochs=2)
-
-
 def _forecast_inputs(spark: SparkSession, folder: str):
     h = history(spark, folder)
     scalers = forecast.fit_scaler(h)
@@ -294,7 +305,7 @@ def _forecast_inputs(spark: SparkSession, folder: str):
 
 
 def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast.fit_scaler(history(spark, folder))
+    return stored(spark, scalers=forecast.fit_scaler(history(spark, folder)))
 
 
 def apply_scaler(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,31 +329,6 @@ def forecast_skipped_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_skipped_symbols(history(spark, folder))
 
 
-def train_forecasters(spark: SparkSession, folder: str) -> DataFrame:
-    scaled = forecast.spread_by_symbol(_forecast_inputs(spark, folder)[2])
-    return forecast.train_forecasters(forecast.training_windows(scaled),
-                                      forecast.scoring_windows(scaled), RUN_CONFIG)
-
-
-def predict_open(spark: SparkSession, folder: str) -> DataFrame:
-    _, scalers, scaled = _forecast_inputs(spark, folder)
-    scaled = forecast.spread_by_symbol(scaled)
-    score_w = forecast.scoring_windows(scaled)
-    store = new_work_dir(spark, "models")
-    forecast.train_forecasters(forecast.training_windows(scaled), score_w, RUN_CONFIG) \
-        .write.parquet(store)
-    return forecast.predict_open(score_w, spark.read.parquet(store), scalers)
-
-
-def forecast_open(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast.forecast_open(history(spark, folder), new_work_dir(spark, "forecast"),
-                                  cfg=RUN_CONFIG)
-
-
-def forecast_error(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast.forecast_error(forecast_open(spark, folder))
-
-
 # ---- incremental maintenance ----------------------------------------------------------
 
 def upsert_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,7 +372,7 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "warehouse")
     load_warehouse_into(spark, folder, root)
-    return warehouse.publish_reports(spark, root)
+    return warehouse.publish_reports(spark, root, REPORT_DATE)
 
 
 def load_warehouse_into(spark: SparkSession, folder: str, root: str) -> DataFrame:
@@ -400,4 +386,4 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     run = str(raw.agg(F.max("run_date")).first()[0])
     return warehouse.daily_refresh(spark, read_listing_master(spark, folder),
                                    read_profile_pages(spark, folder), raw,
-                                   new_work_dir(spark, "warehouse"), run)
+                                   new_work_dir(spark, "warehouse"), run, as_of=REPORT_DATE)

@@ -67,17 +67,6 @@ WINDOWS = _struct([
     ("features", ArrayType(DoubleType())), ("label", DoubleType()),
 ])
 
-MODELS = _struct([
-    ("symbol", StringType()), ("config", StringType()),
-    ("weights", ArrayType(DoubleType())), ("n_samples", LongType()),
-    ("train_loss", DoubleType()),
-])
-
-FORECAST = _struct([
-    ("symbol", StringType()), ("date", DateType()),
-    ("actual_open", DoubleType()), ("predicted_open", DoubleType()),
-])
-
 SCALED = _struct([
     ("symbol", StringType()), ("date", DateType()), ("open", DoubleType()),
     ("scaled", DoubleType()), ("is_train", BooleanType()),

@@ -50,19 +50,16 @@ def shared_dir(spark: SparkSession) -> str:
     setting is required, because a machine-local folder is not visible to the
     executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or context.getConf().get("spark.checkpoint.dir", None))
     if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="marketbars-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        configured = context.getCheckpointDir() or tempfile.mkdtemp(prefix="marketbars-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

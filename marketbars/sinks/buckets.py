@@ -1,0 +1,89 @@
+"""Parquet tables in hash buckets that change by atomic commits.
+
+A commit writes the changed buckets to a folder of its own. One small manifest,
+put in place by a single rename, then names the current folder of every bucket
+and how far the load has come. Readers and restarts use the latest manifest
+alone, so a commit that was stopped anywhere leaves the table as it was.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+TASKS_PER_BUCKET = 8
+
+
+class BucketedTable:
+    """Rows dealt to ``buckets`` by a hash of ``keys``; one writer at a time.
+
+    The bucket count holds for a table's whole life: an existing table keeps its own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int):
+        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
+        self._new_buckets = buckets
+
+    def _fs(self):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        return path(self.path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _names(self, folder: str) -> list[str]:
+        fs, path = self._fs()
+        return [s.getPath().getName() for s in fs.listStatus(path(folder))] if fs.exists(path(folder)) else []
+
+    def manifest(self) -> dict:
+        """The latest manifest; of a new table, an empty one."""
+        names = [n for n in self._names(f"{self.path}/_manifest") if n.endswith(".json")]
+        if not names:
+            return {"version": 0, "buckets": self._new_buckets, "folders": {}, "done": None}
+        rows = self.spark.read.text(f"{self.path}/_manifest/{max(names)}", wholetext=True)
+        return json.loads(rows.first()[0])
+
+    def exists(self) -> bool:
+        return self.manifest()["version"] > 0
+
+    def bucket(self):
+        """The bucket of a row, as a column."""
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.manifest()["buckets"])).cast("int")
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """All rows, or those of some buckets; None where nothing is stored."""
+        folders = self.manifest()["folders"]
+        paths = [f for b, f in folders.items() if buckets is None or int(b) in buckets]
+        return self.spark.read.parquet(*(f"{self.path}/{p}" for p in paths)) if paths else None
+
+    def commit(self, rows: DataFrame, whole: bool = False, done: str | None = None) -> None:
+        """Replace the buckets that occur in ``rows``, or the whole table.
+
+        ``rows`` may read this table. ``done`` records how far a load has come,
+        in the same step. Several tasks write each bucket.
+        """
+        state = self.manifest()
+        commit = f"data/{state['version'] + 1:012d}-{uuid.uuid4().hex}"
+        spread = F.pmod(F.xxhash64(F.lit("spread"), *self.keys), F.lit(TASKS_PER_BUCKET))
+        (rows.withColumn("bucket", self.bucket()).repartition("bucket", spread)
+         .sortWithinPartitions("bucket", *self.keys)
+         .write.partitionBy("bucket").parquet(f"{self.path}/{commit}"))
+        changed = {n.removeprefix("bucket="): f"{commit}/{n}" for n in self._names(f"{self.path}/{commit}")
+                   if n.startswith("bucket=")}
+        state["folders"] = changed if whole else state["folders"] | changed
+        self._publish(state | {"version": state["version"] + 1, "done": done or state["done"]})
+
+    def record(self, done: str) -> None:
+        """Record how far a load has come where it changed no rows."""
+        state = self.manifest()
+        self._publish(state | {"version": state["version"] + 1, "done": done})
+
+    def _publish(self, state: dict) -> None:
+        fs, path = self._fs()
+        pending = path(f"{self.path}/_manifest/.pending-{uuid.uuid4().hex}")
+        out = fs.create(pending, True)
+        try:
+            out.write(bytearray(json.dumps(state).encode()))
+        finally:
+            out.close()
+        if not fs.rename(pending, path(f"{self.path}/_manifest/{state['version']:012d}.json")):
+            raise RuntimeError("could not publish the manifest")

@@ -1,53 +1,39 @@
 """A Parquet table updated by key, for small maintained tables (latest prices,
-daily totals): rows are partitioned by a hash bucket of the key, and an upsert
-rewrites only the buckets it touches. Upserting the same rows twice gives the
-same table, so replayed micro-batches are harmless."""
+daily totals). An upsert rewrites only the buckets it touches, in one atomic
+commit. Upserting the same rows twice gives the same table, so replayed
+micro-batches are harmless."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from marketbars.sinks.buckets import BucketedTable
 
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 16):
-        self.spark, self.path, self.keys, self.buckets = spark, path.rstrip("/"), keys, buckets
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
+        self.rows = BucketedTable(spark, path, keys, buckets)
 
     def exists(self) -> bool:
-        fs, jvm = self._fs()
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/data"))
+        return self.rows.exists()
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/data").drop("bucket")
+        return self.rows.read()
 
     def current(self, rows: DataFrame) -> DataFrame | None:
-        """Stored rows in the buckets that ``rows`` touch (None before the first write)."""
+        """Stored rows in the buckets that ``rows`` touch (None if there are none)."""
         if not self.exists():
             return None
-        buckets = [r.b for r in rows.select(self._bucket().alias("b")).distinct().collect()]
-        return self.spark.read.parquet(f"{self.path}/data").where(
-            F.col("bucket").isin(buckets)).drop("bucket")
+        return self.rows.read([r.b for r in rows.select(self.rows.bucket().alias("b")).distinct().collect()])
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, replacing stored rows with the same key."""
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{staging}/rows")
-        rows = self.spark.read.parquet(f"{staging}/rows")
+        rows.write.parquet(staging)
+        rows = self.spark.read.parquet(staging)
         existing = self.current(rows)
-        merged = rows if existing is None else existing.join(
-            rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
-        merged.withColumn("bucket", self._bucket()).write.parquet(f"{staging}/merged")
-        (self.spark.read.parquet(f"{staging}/merged").repartition("bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(f"{self.path}/data"))
-        fs, jvm = self._fs()
-        fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+        self.rows.commit(rows if existing is None else existing.join(
+            rows.select(*self.keys), self.keys, "left_anti").unionByName(rows))

@@ -1,6 +1,7 @@
 """Incremental maintenance of stocks_historical equals a full rebuild."""
 
 import datetime as dt
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -10,6 +11,7 @@ from oracles import assert_same_rows, oracle
 from marketbars.plans import history as H
 from marketbars.plans import incremental as I
 from marketbars.session import new_work_dir
+from marketbars.sinks.buckets import BucketedTable
 from marketbars.sources.tables import read_raw_bars
 
 
@@ -34,16 +36,45 @@ def test_resumed_load_equals_rebuild(spark, small):
     I.load_runs(store, raw, runs_per_commit=200, stop_after_commits=1)
     first = store.completed_through()
     assert first is not None
-    # A merge that committed but stopped before recording progress is applied again.
-    nxt = raw.where(F.col("run_date") > F.lit(first).cast("date"))
-    runs = [r.run_date for r in nxt.select("run_date").distinct().orderBy("run_date").limit(30).collect()]
-    store.merge(nxt.where(F.col("run_date") <= F.lit(runs[-1])))
     final = I.load_runs(store, raw, runs_per_commit=200)
     assert_same_rows(final, oracle(small, H.BUILD_HISTORY_SQL))
     again = I.load_runs(store, raw, runs_per_commit=200)
     assert_same_rows(again, final, rel=0.0)
 
 
+class Stopped(Exception):
+    """Stands for the loss of the process in the middle of a commit."""
+
+
+@pytest.mark.parametrize("commits_before", [0, 1])
+@pytest.mark.parametrize("stop", ["while writing rows", "before the manifest", "after the manifest"])
+def test_load_stopped_in_a_commit_equals_rebuild(spark, small, monkeypatch, stop, commits_before):
+    raw = read_raw_bars(spark, small)
+    store = I.HistoryStore(spark, new_work_dir(spark, "t-stop"), buckets=4)
+    if commits_before:
+        I.load_runs(store, raw, runs_per_commit=200, stop_after_commits=1)
+    before = store.completed_through()
+    publish = BucketedTable._publish
+
+    def stopped(table, state):
+        if stop == "while writing rows":
+            # Only the unfinished files of the writer are left.
+            commit = next(iter(state["folders"].values())).split("/")[1] if not commits_before else None
+            for folder in Path(table.path.removeprefix("file:")).glob(f"data/{commit or '*2-*'}"):
+                folder.rename(folder.with_name("_temporary"))
+        if stop == "after the manifest":
+            publish(table, state)
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BucketedTable, "_publish", stopped)
+        with pytest.raises(Stopped):
+            I.load_runs(store, raw, runs_per_commit=200)
+    assert (store.completed_through() == before) == (stop != "after the manifest")
+    resumed = I.load_runs(I.HistoryStore(spark, store.path), raw, runs_per_commit=200)
+    assert_same_rows(resumed, oracle(small, H.BUILD_HISTORY_SQL))
+
+
 def _replay_brute_force(raw_pd: pd.DataFrame) -> set:
     accepted, last = set(), {}
     raw_pd = raw_pd[raw_pd.Date >= dt.date(2016, 1, 1)]

@@ -60,16 +60,6 @@ def test_top_k_limits_groups_before_shuffle(spark, small):
     assert "WindowGroupLimit" in plan
 
 
-def test_training_reuses_symbol_partitioning(spark, small):
-    h = H.build_history(read_raw_bars(spark, small))
-    scaled = FC.spread_by_symbol(FC.apply_scaler(h, FC.fit_scaler(h)))
-    models = FC.train_forecasters(FC.training_windows(scaled), FC.scoring_windows(scaled))
-    top = tree(models)
-    below = top.split("FlatMapGroupsInPandas")[1]
-    # Between the grouped function and the window there is no further exchange.
-    assert below.split("Window")[0].count("Exchange") == 0
-
-
 def test_per_symbol_year_work_reuses_symbol_partitioning(spark, small):
     h = H.build_history(read_raw_bars(spark, small))
     top = tree(A.max_drawdown_yearly(h))
@@ -99,7 +89,6 @@ def test_store_merge_reads_only_touched_buckets(spark, small):
     store.replace(I.stored_rows(raw))
     one_symbol = raw.where(F.col("symbol") == raw.select("symbol").first()[0])
     staging, batch = store.stage_batch(one_symbol)
-    plan = plan_of(store.touched(batch))
-    # One touched bucket: Spark states the pruning filter as an equality.
-    assert "PartitionFilters: [isnotnull(bucket" in plan and "(bucket#" in plan
+    files = store.touched(batch).inputFiles()
+    assert files and len({f.rsplit("bucket=")[1].split("/")[0] for f in files}) == 1
     store._remove(staging)

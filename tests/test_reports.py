@@ -4,9 +4,13 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from oracles import assert_same_rows, oracle
 from marketbars import runs
 from marketbars.plans import history as H
+from marketbars.plans import warehouse as W
+from marketbars.session import new_work_dir
 from marketbars.plans import reports as R
 from marketbars.sources.tables import read_raw_bars
 from marketbars import schemas
@@ -36,19 +40,31 @@ def test_preview(hist, medium):
 
 @pytest.mark.parametrize("as_of", ["2026-12-31", "2024-06-28", "2016-01-04"])
 def test_latest_reports(hist, medium, as_of):
-    expr = f"DATE '{as_of}'"
+    year = int(as_of[:4])
     assert_same_rows(R.stock_price_1st_latest(hist, as_of),
-                     oracle(medium, over_history(R.current_year_sql(R.LATEST_1ST_SQL, expr))))
+                     oracle(medium, over_history(R.current_year_sql(R.LATEST_1ST_SQL, year))))
     assert_same_rows(R.stock_price_2nd_latest(hist, as_of),
-                     oracle(medium, over_history(R.current_year_sql(R.LATEST_2ND_SQL, expr))))
+                     oracle(medium, over_history(R.current_year_sql(R.LATEST_2ND_SQL, year))))
     assert_same_rows(R.percentage_change_close_latest(hist, as_of),
-                     oracle(medium, over_history(R.current_year_sql(R.PERCENTAGE_CHANGE_SQL, expr))),
+                     oracle(medium, over_history(R.current_year_sql(R.PERCENTAGE_CHANGE_SQL, year))),
                      ordered=True)
 
 
-def test_entry_point_latest_uses_latest_trading_year(spark, medium):
+def test_latest_reports_keep_all_symbols_beside_a_stray_bar(spark, hist, medium):
     got = runs.stock_price_1st_latest(spark, medium).collect()
     assert got and {r.date.year for r in got} == {2026}
+    stray = hist.limit(1).withColumn("date", F.lit("2027-01-02").cast("date"))
+    assert R.stock_price_1st_latest(hist.union(stray), runs.REPORT_DATE).count() == len(got)
+
+
+def test_published_tables_replace_old_content_and_keep_order(spark):
+    rows = spark.range(100).withColumn("v", F.col("id") % 7).orderBy(F.desc("v"), "id")
+    got = runs.published(spark, "numbers", rows)
+    assert got.columns == ["id", "v"]
+    assert [r.id for r in got.collect()] == [r.id for r in rows.collect()]
+    root = new_work_dir(spark, "t-replace")
+    W.replace_table(spark, root, "numbers", spark.range(5))
+    assert W.replace_table(spark, root, "numbers", spark.range(3)).count() == 3
 
 
 def test_hand_case_reports(spark):

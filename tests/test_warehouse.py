@@ -52,8 +52,9 @@ def test_daily_refresh_publishes_to_a_database(spark, small):
     from marketbars.sources.tables import read_listing_master, read_profile_pages, read_raw_bars
     url = embedded_database_url()
     root = new_work_dir(spark, "t-db")
-    W.daily_refresh(spark, read_listing_master(spark, small), read_profile_pages(spark, small),
-                    read_raw_bars(spark, small), root, "2027-01-08", jdbc_url=url)
+    for _ in range(2):  # a repeated run of one date replaces the first one's tables
+        W.daily_refresh(spark, read_listing_master(spark, small), read_profile_pages(spark, small),
+                        read_raw_bars(spark, small), root, "2027-01-08", as_of="2026-12-31", jdbc_url=url)
     for name in ["stocks_list", "stocks_historical", *W.REPORT_NAMES]:
         assert_same_rows(read_jdbc(spark, url, name), spark.read.parquet(f"{root}/{name}"), rel=0.0)
 
