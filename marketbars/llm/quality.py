@@ -30,12 +30,17 @@ class FactorisationMachine:
     def __init__(self, n_words: int, n_dense: int, rank: int = 4, seed: int = 0):
         random = np.random.default_rng(seed)
         self.n_words, self.bias = n_words, 0.0
+        self.mean, self.spread = np.zeros(n_dense, np.float32), np.ones(n_dense, np.float32)
         self.weight = np.zeros(n_words + n_dense, np.float32)
         self.factor = random.normal(0, 0.02, (n_words + n_dense, rank)).astype(np.float32)
 
+    def standard(self, dense):
+        """Dense inputs in units of their spread in the sample."""
+        return np.clip((dense - self.mean) / self.spread, -5, 5)
+
     def parts(self, place, feature, value, dense):
         """Scores of the rows, and the sums of their vectors."""
-        n = len(dense)
+        n, dense = len(dense), self.standard(dense)
         weight, factor = self.weight, self.factor
         vectors = factor[feature] * value[:, None]
         own = factor[self.n_words:]
@@ -46,18 +51,20 @@ class FactorisationMachine:
         linear = np.bincount(place, weight[feature] * value, n) + dense @ weight[self.n_words:]
         return self.bias + linear + 0.5 * (total**2 - squares).sum(1), total
 
-    def fit(self, sample: Sample, dense, target, epochs=12, size=256, rate=0.05, shrink=1e-5, seed=1):
+    def fit(self, sample: Sample, dense, target, epochs=12, size=64, rate=0.05, shrink=1e-5, seed=1):
         """Minimise the logistic loss by AdaGrad over mini-batches, both labels weighing the same."""
         random = np.random.default_rng(seed)
         value = _values(sample.count, np.repeat(np.arange(sample.n), np.diff(sample.bounds)), sample.n)
         share = np.clip(target.mean(), 0.01, 0.99) if len(target) else 0.5
+        if len(dense):
+            self.mean, self.spread = dense.mean(0), dense.std(0) + 1e-3
         self.bias = float(np.log(share / (1 - share)))
         seen = np.full(self.weight.shape, 1e-4, np.float32)
         seen_factor = np.full(self.factor.shape, 1e-4, np.float32)
         for _ in range(epochs):
             for rows, place, entry in sample.batches(size, random):
-                feature, x, d = sample.feature[entry], value[entry], dense[rows]
-                score, total = self.parts(place, feature, x, d)
+                feature, x, d = sample.feature[entry], value[entry], self.standard(dense[rows])
+                score, total = self.parts(place, feature, x, dense[rows])
                 slope = ((1 / (1 + np.exp(-np.clip(score, -30, 30))) - target[rows]) / len(rows)).astype(np.float32)
                 self.bias -= rate * float(slope.sum())
                 # The words of the batch, each once.
