@@ -25,16 +25,25 @@ HEADER_CLASS = "companyProfileHeader"
 ACCEPTED_STATUS = (200, 201, 202, 204, 205)
 
 
+# Elements that never have an end tag.
+VOID_ELEMENTS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
+                 "source", "track", "wbr"}
+
+
 class _HeaderLinks(HTMLParser):
-    """Collects the texts of the first two links inside the first header element."""
+    """Collects the texts of the first two links inside the first header element.
+
+    An end tag also closes the elements left open inside its own element, links included.
+    """
 
     def __init__(self, tag: str, css_class: str | None):
         super().__init__(convert_charrefs=True)
         self.tag, self.css_class = tag, css_class
-        self.depth = 0             # open header-tag elements, the header included
-        self.state = "before"      # before -> inside -> done
+        self.elements: list[str] = []      # open elements, outermost first
+        self.header = 0                    # how many of them hold the header
+        self.state = "before"              # before -> inside -> done
         self.texts: list[list[str]] = []   # link texts in document order
-        self.open: list[int] = []          # indexes of links not yet closed
+        self.open: list[tuple[int, int]] = []  # links not yet closed: place in texts, in elements
 
     def _is_header(self, tag, attrs) -> bool:
         if tag != self.tag:
@@ -45,15 +54,13 @@ class _HeaderLinks(HTMLParser):
         return self.css_class in classes.split()
 
     def handle_starttag(self, tag, attrs):
-        if self.state == "before":
-            if self._is_header(tag, attrs):
-                self.state, self.depth = "inside", 1
-        elif self.state == "inside":
-            if tag == self.tag:
-                self.depth += 1
-            elif tag == "a":
-                self.open.append(len(self.texts))
-                self.texts.append([])
+        if self.state == "before" and self._is_header(tag, attrs):
+            self.state, self.header = "inside", len(self.elements)
+        elif self.state == "inside" and tag == "a":
+            self.open.append((len(self.texts), len(self.elements)))
+            self.texts.append([])
+        if tag not in VOID_ELEMENTS:
+            self.elements.append(tag)
 
     def handle_startendtag(self, tag, attrs):
         if self.state == "before":
@@ -64,19 +71,19 @@ class _HeaderLinks(HTMLParser):
             self._maybe_done()
 
     def handle_endtag(self, tag):
-        if self.state != "inside":
+        if tag not in self.elements:
             return
-        if tag == "a" and self.open:
-            self.open.pop()
+        while self.elements.pop() != tag:
+            pass
+        if self.state == "inside":
+            self.open = [link for link in self.open if link[1] < len(self.elements)]
             self._maybe_done()
-        elif tag == self.tag:
-            self.depth -= 1
-            if self.depth == 0:
+            if len(self.elements) <= self.header:
                 self.state = "done"
 
     def handle_data(self, data):
         if self.state == "inside":
-            for i in self.open:
+            for i, _ in self.open:
                 self.texts[i].append(data)
 
     def _maybe_done(self):

@@ -196,30 +196,18 @@ def approx_close_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFra
 def history_gaps(history: DataFrame) -> DataFrame:
     """Span of each symbol's history and the market days missing inside it.
 
-    Market days are weekdays on which any symbol traded. Their number up to
-    each calendar day is looked up from a day calendar, whose size is bounded
-    by the time span (not by the number of symbols or rows), so the lookups are
-    broadcast equi-joins rather than a range join.
+    Market days are weekdays on which any symbol traded. They form one array,
+    bounded by the time span and not by the number of symbols or rows.
     """
     weekday = ~F.dayofweek("date").isin(1, 7)
-    market_days = history.where(weekday).select("date").distinct().withColumn("is_market", F.lit(1))
-    span = history.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    cal = days.join(market_days, "date", "left").select(
-        "date", F.sum(F.coalesce("is_market", F.lit(0))).over(
-            Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
-        F.coalesce("is_market", F.lit(0)).alias("is_market"))
+    market_days = history.where(weekday).agg(F.collect_set("date")).scalar()
     per_symbol = history.groupBy("symbol").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(weekday, 1)).alias("n_weekday_rows"))
-    first = F.broadcast(cal.select(F.col("date").alias("first_date"),
-                                   (F.col("upto") - F.col("is_market")).alias("before_first")))
-    last = F.broadcast(cal.select(F.col("date").alias("last_date"), F.col("upto").alias("upto_last")))
-    joined = per_symbol.join(first, "first_date").join(last, "last_date")
-    n_market = F.col("upto_last") - F.col("before_first")
-    return joined.select("symbol", "first_date", "last_date", "n_rows",
-                         (n_market - F.col("n_weekday_rows")).cast("bigint").alias("n_missing"))
+    n_market = F.size(F.array_intersect(market_days, F.sequence("first_date", "last_date")))
+    return per_symbol.select("symbol", "first_date", "last_date", "n_rows",
+                             (n_market - F.col("n_weekday_rows")).cast("bigint").alias("n_missing"))
 
 
 def stale_symbols(universe: DataFrame, history: DataFrame, as_of=None, days: int = 10) -> DataFrame:

@@ -32,6 +32,8 @@ def page(body):
     (page('<div class="companyprofileheader"><a>a</a><a>b</a></div>'), (None, None)),
     (page("<p>no header here</p>"), (None, None)),
     ("<div class='companyProfileHeader'><a>A</a><a>B", ("A", "B")),
+    (page('<div class="companyProfileHeader"><p><a>X</p> tail <a>Y</a></div>'), ("X", "Y")),
+    (page('<div class="companyProfileHeader"><a>X<br>Z</a></i><a>Y</div> after'), ("XZ", "Y")),
     ("", (None, None)),
 ])
 def test_header_links(html, expected):
@@ -124,7 +126,7 @@ def test_backfill_only_fills_empty_rows(spark, medium):
             assert all((m.industry, m.sector) == (r.industry, r.sector) for m in match)
         elif any(m.industry is not None for m in match):
             n_filled += 1
-    assert n_filled >= 0
+    assert n_filled > 0
 
 
 def test_backfill_planted_rows(spark):
