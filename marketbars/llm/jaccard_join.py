@@ -192,7 +192,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(left: DataFrame, right: DataFrame, percent: int, *more) -> DataFrame:
-    """Pairs that share enough prefix tokens and whose sizes allow the similarity."""
+    """Pairs that share enough prefix tokens and whose sizes allow the similarity.
+
+    A pair may come up as (x, y) by one token and as (y, x) by another; both count together.
+    """
     left = left.select("token", *(F.col(c).alias(f"{c}_a") for c in left.columns if c != "token"))
     right = right.select("token", *(F.col(c).alias(f"{c}_b") for c in right.columns if c != "token"))
     # A similar pair has at least so many common tokens, so its first few lie early in both sets.
@@ -204,10 +207,9 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int, *more) -> DataF
         & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
     for condition in more:
         joined = joined.where(condition)
-    return (joined.groupBy(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
+    return (joined.groupBy(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"))
             .agg(F.count("*").alias("common"), F.first(F.least("matches_a", "matches_b")).alias("matches"))
-            .where("common >= matches")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            .where("common >= matches").select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = THRESHOLD_PERCENT) -> DataFrame:

@@ -77,13 +77,27 @@ def test_jaccard_join_equals_all_pairs(spark, odd_docs, no_docs):
     assert jaccard_join.similar_documents(no_docs).count() == 0
 
 
+def test_jaccard_join_links_chains_with_several_hubs(spark):
+    # Each text shares most words with the next one; the ids make different texts the hubs of their words.
+    rows = [(i, " ".join(f"w{k}" for k in range(3 * at, 3 * at + 42))) for i, at in enumerate([6, 0, 1, 5, 7, 4, 3, 2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.node: r.component for r in jaccard_join.similar_documents(docs, width=1).collect()}
+    assert found == dict.fromkeys(range(8), 0)
+
+
 def test_repeated_windows_equal_a_direct_search(odd_docs, no_docs):
-    data = {i: t.encode() for i, t in texts(odd_docs).items()}
+    check_repeats(odd_docs)
+    assert repeated_text.remove_repeats(no_docs).count() == 0
+
+
+def check_repeats(docs):
+    """Compares the bytes that go with those that a search of all windows finds."""
+    data = {i: t.encode() for i, t in texts(docs).items()}
     first = {}
     for i, b in sorted(data.items()):
         for p in range(len(b) - 49):
             first.setdefault(b[p:p + 50], i)
-    for r in repeated_text.remove_repeats(odd_docs).collect():
+    for r in repeated_text.remove_repeats(docs).collect():
         gone = bytearray(len(data[r.doc_id]))
         for p in range(len(gone) - 49):
             if first[data[r.doc_id][p:p + 50]] < r.doc_id:
@@ -91,7 +105,6 @@ def test_repeated_windows_equal_a_direct_search(odd_docs, no_docs):
         kept = bytes(x for x, g in zip(data[r.doc_id], gone, strict=True) if not g)
         assert hashlib.sha256(bytes(r.kept)).digest() == hashlib.sha256(kept).digest()
         assert sum(s.end - s.start for s in r.spans) == sum(gone)
-    assert repeated_text.remove_repeats(no_docs).count() == 0
 
 
 def test_lines_stay_once(odd_docs, no_docs):
