@@ -132,16 +132,22 @@ def _repeated_stretches(source: DataFrame, n_buckets: int) -> DataFrame:
                | (least & np.uint32(0xFFFF)).astype(np.uint64))
         order = np.lexsort((docs, key))
         new = np.concatenate(([True], key[order][1:] != key[order][:-1]))
-        first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]  # the smallest document with the stretch
+        kind = np.cumsum(new) - 1
+        first = order[np.flatnonzero(new)[kind]]  # the smallest document with the stretch
+        later = docs[order] > docs[first]
         state = np.zeros(len(docs), np.uint8)
-        state[order[docs[order] > docs[first]]] = REPEATED
+        state[order[later]] = REPEATED
         # One stretch of each kind, by group: do groups hold several kinds and documents?
         kinds = order[new]
-        kinds = kinds[np.argsort(least[kinds], kind="stable")]
+        by_group = np.argsort(least[kinds], kind="stable")
+        kinds = kinds[by_group]
         at = np.flatnonzero(np.concatenate(([True], least[kinds][1:] != least[kinds][:-1])))
         size = np.diff(np.append(at, len(kinds)))
         mixed = np.minimum.reduceat(docs[kinds], at) < np.maximum.reduceat(docs[kinds], at)
-        state[kinds[np.repeat((size > 1) & mixed, size)]] = MIXED
+        compared = np.zeros(len(kinds), bool)
+        compared[by_group] = np.repeat((size > 1) & mixed, size)
+        # The smallest document may hold the stretch more than once.
+        state[order[compared[kind] & ~later]] = MIXED
         kept = np.flatnonzero(state)
         place = low[kept].astype(np.int64) | high[kept].astype(np.int64) << 16
         return _by_document(docs[kept], place, state[kept], n_buckets)

@@ -90,6 +90,15 @@ def test_repeated_windows_equal_a_direct_search(odd_docs, no_docs):
     assert repeated_text.remove_repeats(no_docs).count() == 0
 
 
+def test_passages_go_wherever_a_document_repeats_itself(spark):
+    rows = []
+    for i in range(0, 60, 2):
+        passage = prose(700 + i, 30)[:69]
+        block = f"{prose(800 + i, 20)} {passage} {prose(900 + i, 20)} "
+        rows += [(i, f"{prose(1000 + i, 20)} {passage} {prose(1100 + i, 20)}"), (i + 1, block + block)]
+    check_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
 def check_repeats(docs):
     """Compares the bytes that go with those that a search of all windows finds."""
     data = {i: t.encode() for i, t in texts(docs).items()}
