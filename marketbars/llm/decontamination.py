@@ -1,10 +1,11 @@
 """Finds passages of benchmark items in documents, small edits included.
 
-Items are cut into overlapping fragments. A copy of a fragment with at most k
-edits shares a known least number of q-grams with it, and these lie on nearby
-diagonals (document place minus fragment place). So shared q-grams are counted
-in overlapping bands of diagonals; bands that reach this number are verified by
-a banded alignment.
+Items are cut into overlapping fragments, long and short ones. The short ones lie
+so close that every passage of PASSAGE bytes holds a whole one, wherever it
+starts. A copy of a fragment with at most k edits shares a known least number of
+q-grams with it, and these lie on nearby diagonals (document place minus fragment
+place). So shared q-grams are counted in overlapping bands of diagonals; bands
+that reach this number are verified by a banded alignment.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from marketbars.llm.common import documents, mix, slices, table, text_bytes
 from marketbars.llm.hashing import LOWER, SPACE
 
 Q = 16
+PASSAGE = 75
 FRAGMENT = 100
-STEP = 50
+SHORT = 50
+CUTS = ((FRAGMENT, FRAGMENT // 2), (SHORT, PASSAGE - SHORT + 1))
 EDIT_PERCENT = 5
 BLOCK_BYTES = 4 << 20
 SLICE_BYTES = 4 << 20
@@ -56,10 +59,11 @@ class Fragments:
         owner, cut = [], []
         for item, text in zip(items, texts, strict=True):
             data = _FOLD[np.frombuffer((text or "").strip().encode(), np.uint8)].tobytes()
-            starts = [*range(0, max(1, len(data) - FRAGMENT), STEP), max(0, len(data) - FRAGMENT)]
-            for start in sorted(set(starts)) if len(data) >= Q else ():
+            spans = {(start, min(start + size, len(data))) for size, step in CUTS
+                     for start in (*range(0, max(1, len(data) - size), step), max(0, len(data) - size))}
+            for start, end in sorted(spans) if len(data) >= Q else ():
                 owner.append(item)
-                cut.append(data[start:start + FRAGMENT])
+                cut.append(data[start:end])
         with np.errstate(over="ignore"):
             grams = [gram_hashes(np.frombuffer(c, np.uint8)) for c in cut]
         gram = np.concatenate([np.zeros(0, np.uint64), *grams])
@@ -143,8 +147,9 @@ LEAKS = "doc_id long, item_id long, start int, end int, edits int"
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every found copy: doc_id, item_id, its byte range in the text (start, end) and edits.
 
-    Letters A-Z match a-z, and any white space matches any other. A copy has at
-    most 5 edits in 100 bytes. The benchmark is a query set: it goes to the
+    Any PASSAGE bytes of an item in a row count, and so does a whole item of Q bytes
+    or more. Letters A-Z match a-z, and any white space matches any other. A copy
+    has at most 5 edits in 100 bytes. The benchmark is a query set: it goes to the
     executors in blocks of a fixed size, each for one pass over the documents.
     Null or empty texts and items match nothing; repeated rows repeat their copies.
     """

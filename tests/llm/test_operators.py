@@ -142,6 +142,16 @@ def test_leaks_with_edits(spark, odd_docs, no_docs):
     assert decontamination.leaked_passages(no_docs, benchmark).count() == 0
 
 
+def test_quotes_leak_wherever_they_start(spark):
+    item = prose(60, 40)
+    size = 75
+    docs = spark.createDataFrame(
+        [(at, f"{prose(2000 + at, 20)} {item[at:at + size]} {prose(3000 + at, 20)}") for at in range(len(item) - size + 1)],
+        "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert decontamination.without_leaks(docs, benchmark).count() == 0
+
+
 def test_personal_data_patterns_and_repeats(spark, odd_docs, no_docs):
     # Invented addresses and numbers.
     text = "a@b@c.example.com, 10.0.0.256 10.0.0.25 and 4111 1111 1111 1111 or +1 (555) 010-9999 a@b.co_x@d.com"
