@@ -184,6 +184,14 @@ def test_vector_links_equal_brute_force(spark):
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i in (600, 601, 602, 604))
 
 
+def test_vector_searches_stay_bounded(spark):
+    blocks = spark.range(50).selectExpr("3 AS size", "int(id) AS shard", "50 AS shards", "binary(string(id)) AS ids",
+                                        "binary('') AS copies", "binary('') AS vectors")
+    parts = vector_links.searches(blocks).groupBy("size", "shard", "part").count().collect()
+    assert sum(r["count"] for r in parts) == 50 * 50
+    assert max(r["count"] for r in parts) <= vector_links.BLOCKS
+
+
 @pytest.fixture(scope="module")
 def tables(spark, medium):
     return spark.read.parquet(f"{medium}/documents.parquet"), spark.read.parquet(f"{medium}/labels.parquet")
