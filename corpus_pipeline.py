@@ -38,9 +38,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's pieces and their places in the training sequences."""
-    pieces = packing.token_pieces(docs, tokenizer_path())
-    return packing.pack(pieces.drop("ids"))
+    """Every document's pieces with their token ids and places in the training sequences.
+
+    The ids are joined back by row once all places are known, so they move only once.
+    """
+    pieces = packing.token_pieces(docs, tokenizer_path()).withColumn("_row", F.monotonically_increasing_id())
+    pieces = stored(pieces, "token_pieces")
+    return packing.pack(pieces.drop("ids")).join(pieces.select("_row", "ids"), "_row").drop("_row")
 
 
 STAGES = [

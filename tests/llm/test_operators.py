@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from texts import prose
 
+import corpus_pipeline
 from marketbars.llm import (
     decontamination, jaccard_join, language, line_dedup, packing, personal_data, quality, repeated_text,
     toxicity, vector_links,
@@ -46,6 +47,16 @@ def test_packing_round_trip(odd_docs, no_docs):
     assert packing.pack(packing.token_pieces(no_docs, tokenizer_path())).count() == 0
 
 
+def test_pipeline_result_holds_the_tokens(spark, odd_docs):
+    def rows(df):
+        return sorted((r.doc_id, r.piece, r.length, bytes(r.ids)) for r in df.collect())
+
+    docs = odd_docs.union(odd_docs.where("doc_id = 7"))  # a repeated row
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    assert {"sequence_id", "offset"} <= set(packed.columns)
+    assert rows(packed) == rows(packing.token_pieces(docs, tokenizer_path()))
+
+
 def test_local_search_fills_bins():
     sizes = np.random.default_rng(0).integers(200, 1400, 600)
     first = packing.best_fit(sizes, 2048)
