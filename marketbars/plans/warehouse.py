@@ -1,10 +1,10 @@
 """Warehouse jobs: validated loads of the two base tables, report publishing
 and the daily run that chains everything in one application.
 
-Tables are Parquet folders under a warehouse root: ``stocks_list``,
-``stocks_historical``, the quarantine tables and one folder per report. A
-table is replaced only after its rows have been validated and staged, and a
-rerun on the same input leaves every table as it was.
+Tables lie under a warehouse root: ``stocks_list``, ``stocks_historical``, the
+quarantine tables and one for each report. A replaced table is written once, to
+a folder of its own, and counts from the moment that it is complete. A rerun on
+the same input leaves every table as it was.
 """
 
 from __future__ import annotations
@@ -16,13 +16,23 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from marketbars.plans import reports
 from marketbars.plans.history import build_history
+from marketbars.plans.incremental import HistoryStore, stored_rows
 from marketbars.plans.listing import (
-    DEFAULT_COUNTRY, MASTER_FIELDS, latest_profiles, missing_symbols, select_listing,
-    symbol_universe, unprofiled_symbols,
+    DEFAULT_COUNTRY, MASTER_FIELDS, backfill_profiles, latest_profiles, latest_snapshot, merge_listing,
+    missing_symbols, select_listing, symbol_universe, unprofiled_symbols,
 )
 from marketbars.plans.quality import width_violations
 from marketbars.plans.staging import stage_history_csv, stage_listing_csv
 from marketbars.schemas import HISTORY_COLUMNS, LISTING_COLUMNS
+from marketbars.sinks.versions import VersionedTable
+
+
+# Reports that hold a symbol's own rows, by the function that computes them.
+SUMMARIES = {
+    "summary_stock_price_monthly": reports.summary_stock_price_monthly,
+    "summary_stock_price_yearly": reports.summary_stock_price_yearly,
+    "summary_stock_price": reports.summary_stock_price,
+}
 
 
 def listing_with_ids(master: DataFrame, pages: DataFrame, country: str = DEFAULT_COUNTRY,
@@ -56,37 +66,34 @@ def validate_history(history: DataFrame, listing: DataFrame) -> tuple[DataFrame,
     return good, bad
 
 
-def _replace(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> None:
-    """Stage every table first, then replace the published copies from the stage.
+def stored_table(spark: SparkSession, root: str, name: str) -> VersionedTable:
+    return VersionedTable(spark, f"{root}/{name}", ["symbol"] if name in SUMMARIES else None)
 
-    A failure while staging leaves all published tables untouched.
-    """
-    stage = f"{root}/_staging/{uuid.uuid4().hex}"
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current rows of a stored table."""
+    return stored_table(spark, root, name).read()
+
+
+def _replace(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> None:
     for name, df in tables.items():
-        df.write.parquet(f"{stage}/{name}")
-    for name in tables:
-        spark.read.parquet(f"{stage}/{name}").write.mode("overwrite").parquet(f"{root}/{name}")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(stage)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        replace_table(spark, root, name, df)
 
 
 def replace_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
     """Replace one stored table (which ``df`` may itself read) and return a reader."""
-    _replace(spark, {name: df}, root)
-    return spark.read.parquet(f"{root}/{name}")
+    return stored_table(spark, root, name).replace(df)
 
 
 def update_stored_listing(spark: SparkSession, root: str, update) -> DataFrame:
     """Apply ``update`` (stored listing -> new listing) to ``root/stocks_list``
-    in place: the new rows are staged before the stored copy is replaced."""
-    return replace_table(spark, root, "stocks_list", update(spark.read.parquet(f"{root}/stocks_list")))
+    in place: the stored copy counts until the new one is complete."""
+    return replace_table(spark, root, "stocks_list", update(read_table(spark, root, "stocks_list")))
 
 
 def append_history(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
     """Append rows to the stored stocks_historical without rewriting older files."""
-    rows.select(*HISTORY_COLUMNS).write.mode("append").parquet(f"{root}/stocks_historical")
-    return spark.read.parquet(f"{root}/stocks_historical")
+    return stored_table(spark, root, "stocks_historical").change(rows.select(*HISTORY_COLUMNS))
 
 
 def load_warehouse(spark: SparkSession, listing_ids: DataFrame, history: DataFrame,
@@ -105,7 +112,7 @@ def load_warehouse(spark: SparkSession, listing_ids: DataFrame, history: DataFra
         "quarantine_stocks_list": bad_listing,
         "quarantine_stocks_historical": bad_history,
     }, root)
-    return spark.read.parquet(f"{root}/stocks_historical")
+    return read_table(spark, root, "stocks_historical")
 
 
 def load_staged_run(spark: SparkSession, run_folder: str, root: str) -> DataFrame:
@@ -126,7 +133,7 @@ def load_staged_run(spark: SparkSession, run_folder: str, root: str) -> DataFram
 
 def table_counts(spark: SparkSession, root: str, names) -> DataFrame:
     """(table_name, n_rows) of stored tables, read lazily from the warehouse."""
-    parts = [spark.read.parquet(f"{root}/{n}").agg(F.count(F.lit(1)).alias("n_rows"))
+    parts = [read_table(spark, root, n).agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(n).alias("table_name"), "n_rows") for n in names]
     return reduce(DataFrame.unionByName, parts)
 
@@ -142,7 +149,7 @@ def publish_to_database(spark: SparkSession, root: str, names, url: str,
     from marketbars.sinks.jdbc import write_jdbc_overwrite
 
     for name in names:
-        write_jdbc_overwrite(spark.read.parquet(f"{root}/{name}"), url, name, properties,
+        write_jdbc_overwrite(read_table(spark, root, name), url, name, properties,
                              column_types=(key_types or {}).get(name))
 
 
@@ -151,8 +158,8 @@ def publish_reports(spark: SparkSession, root: str, as_of, jdbc_url: str | None
     """Compute the seven reports from the stored base tables and replace each
     published copy (and, with ``jdbc_url``, each database table).
     The latest-bar reports cover the calendar year of ``as_of``."""
-    history = spark.read.parquet(f"{root}/stocks_historical")
-    listing = spark.read.parquet(f"{root}/stocks_list")
+    history = read_table(spark, root, "stocks_historical")
+    listing = read_table(spark, root, "stocks_list")
     tables = reports.all_reports(history, listing, as_of)
     _replace(spark, tables, root)
     if jdbc_url is not None:
@@ -160,6 +167,47 @@ def publish_reports(spark: SparkSession, root: str, as_of, jdbc_url: str | None
     return table_counts(spark, root, list(tables))
 
 
+def start_warehouse(spark: SparkSession, root: str, listing: DataFrame, raw_bars: DataFrame, as_of) -> None:
+    """Store listing, history and reports in full, for :func:`incremental_refresh` to go on from."""
+    store = HistoryStore(spark, f"{root}/history")
+    store.replace(stored_rows(raw_bars))
+    replace_table(spark, root, "stocks_list", listing)
+    _replace(spark, reports.all_reports(store.table(), read_table(spark, root, "stocks_list"), as_of), root)
+
+
+def incremental_refresh(spark: SparkSession, root: str, master: DataFrame, pages: DataFrame,
+                        new_bars: DataFrame, as_of) -> DataFrame:
+    """Carry what is new since the last refresh into the stored listing, history and reports.
+
+    The latest download is merged into the listing, and missing industries and sectors
+    are filled from the pages. Only symbols with new bars are computed anew: their
+    history and their rows of the three summaries. The latest-bar reports read one
+    year, and the industry report adds up the summary of each symbol, so none reads
+    the whole history. Every report then equals one computed from scratch. Returns
+    the industry report.
+    """
+    store = HistoryStore(spark, f"{root}/history")
+    listing = update_stored_listing(spark, root, lambda stored: backfill_profiles(
+        merge_listing(stored, master, latest_snapshot(master)), pages))
+    store.merge(new_bars)
+    history = store.table()
+    touched = new_bars.select("symbol").distinct().persist()
+    if not touched.isEmpty():
+        changed = history.join(touched, "symbol", "left_semi")
+        for name, summary in SUMMARIES.items():
+            stored_table(spark, root, name).change(summary(changed))
+    touched.unpersist()
+    _replace(spark, {
+        "percentage_change_close_latest": reports.percentage_change_close_latest(history, as_of),
+        "stock_price_1st_latest": reports.stock_price_1st_latest(history, as_of),
+        "stock_price_2nd_latest": reports.stock_price_2nd_latest(history, as_of),
+        "total_market_cap_industry": reports.total_market_cap_industry(
+            read_table(spark, root, "summary_stock_price").select("symbol", F.col("total_market_cap").alias("market_cap")),
+            listing),
+    }, root)
+    return read_table(spark, root, "total_market_cap_industry")
+
+
 def daily_refresh(spark: SparkSession, master: DataFrame, pages: DataFrame, raw_bars: DataFrame,
                   root: str, run_date: str, country: str = DEFAULT_COUNTRY, as_of=None,
                   jdbc_url: str | None = None, properties: dict | None = None) -> DataFrame:

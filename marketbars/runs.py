@@ -11,12 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketbars.plans import analytics, forecast, incremental, quality, reports, staging, warehouse
+from marketbars.plans import (
+    adjusted, analytics, extracts, forecast, incremental, quality, reports, staging, warehouse,
+)
 from marketbars.plans import history as hist_plans
 from marketbars.plans import listing as listing_plans
+from marketbars import schemas
 from marketbars.session import new_work_dir
+from marketbars.sinks import files as file_sinks
 from marketbars.sources import files as file_sources
-from marketbars.sources.tables import read_listing_master, read_profile_pages, read_raw_bars
+from marketbars.sources.tables import (
+    query_tables, read_corporate_actions, read_listing_master, read_profile_pages, read_raw_bars,
+)
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,13 +36,11 @@ REPORT_DATE = "2026-12-31"
 def published(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     """Replace the stored table ``name`` by ``rows`` and return it in the same order.
 
-    Stored rows have no order, so a working copy keeps each row's position.
+    Stored rows have no order, so the table also holds each row's position.
     """
-    root = new_work_dir(spark, "published")
-    placed = warehouse.replace_table(spark, root, f"_ordered/{name}",
-                                     rows.withColumn("_row", F.monotonically_increasing_id()))
-    warehouse.replace_table(spark, root, name, placed.drop("_row"))
-    return placed.orderBy("_row").drop("_row")
+    table = warehouse.replace_table(spark, new_work_dir(spark, "published"), name,
+                                    rows.withColumn("position", F.monotonically_increasing_id()))
+    return table.orderBy("position").drop("position")
 
 
 def stored(spark: SparkSession, **tables: DataFrame) -> DataFrame:
@@ -240,6 +244,20 @@ def bar_versions(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.bar_versions(read_raw_bars(spark, folder))
 
 
+# ---- adjusted prices -------------------------------------------------------------------
+
+def adjusted_history(spark: SparkSession, folder: str) -> DataFrame:
+    return adjusted.adjusted_history(history(spark, folder), read_corporate_actions(spark, folder))
+
+
+def backtest_crossovers(spark: SparkSession, folder: str) -> DataFrame:
+    return adjusted.backtest_crossovers(adjusted_history(spark, folder))
+
+
+def unexplained_price_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return adjusted.unexplained_price_moves(history(spark, folder), read_corporate_actions(spark, folder))
+
+
 # ---- checks ------------------------------------------------------------------------
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,6 +307,19 @@ def write_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
                                           staging.embedded_database_url())
 
 
+def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every symbol's history as an extract and read all of them back."""
+    extracts_folder = new_work_dir(spark, "extract")
+    file_sinks.write_symbol_extracts(history(spark, folder), extracts_folder)
+    return file_sources.scan_parquet(spark, extracts_folder, schemas.STOCKS_HISTORICAL)
+
+
+def sql_over_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The most traded symbol of each industry in 2026, as an analyst's query."""
+    return query_tables(spark, reports.TOP_SYMBOL_BY_INDUSTRY, {
+        "stocks_list": listing(spark, folder), "stocks_historical": history(spark, folder)}, {"year": 2026})
+
+
 def scan_columns_where(spark: SparkSession, folder: str) -> DataFrame:
     read_listing_master(spark, folder).createOrReplaceTempView("listing_master")
     return file_sources.scan_table_columns_where(
@@ -339,9 +370,18 @@ def upsert_history(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.upsert_history(store, raw.where(F.col("run_date") > r0))
 
 
+def retract_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the table of all runs, then take the one with the most rows out of it."""
+    raw = read_raw_bars(spark, folder)
+    store = incremental.HistoryStore(spark, new_work_dir(spark, "history"))
+    store.replace(incremental.stored_rows(raw))
+    run = raw.groupBy("run_date").count().orderBy(F.desc("count"), F.desc("run_date")).first().run_date
+    return incremental.retract_run(store, raw, run)
+
+
 def resume_history_load(spark: SparkSession, folder: str) -> DataFrame:
     store = incremental.HistoryStore(spark, new_work_dir(spark, "history"))
-    return incremental.load_runs(store, read_raw_bars(spark, folder), runs_per_commit=256)
+    return incremental.load_runs(store, read_raw_bars(spark, folder))
 
 
 def append_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,6 +403,14 @@ def replay_daily_appends(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.replay_daily_appends(read_raw_bars(spark, folder))
 
 
+def audit_daily_appends(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.audit_daily_appends(replay_daily_appends(spark, folder), history(spark, folder))
+
+
+def plan_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.plan_extract(universe(spark, folder), history(spark, folder))
+
+
 # ---- warehouse ------------------------------------------------------------------------
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,6 +429,17 @@ def load_warehouse_into(spark: SparkSession, folder: str, root: str) -> DataFram
     return warehouse.load_warehouse(spark, listing_ids, history(spark, folder), root)
 
 
+def incremental_refresh(spark: SparkSession, folder: str, last_refresh: str = "2025-12-31") -> DataFrame:
+    """Store the warehouse as it stood at the last refresh, then bring it up to date."""
+    master, pages, raw = (read(spark, folder) for read in (read_listing_master, read_profile_pages, read_raw_bars))
+    day = F.lit(last_refresh).cast("date")
+    root = new_work_dir(spark, "warehouse")
+    known = listing_plans.listing_per_symbol(master.where(F.col("snapshot_date") <= day),
+                                             pages.where(F.col("fetched_at") < F.date_add(day, 1)))
+    warehouse.start_warehouse(spark, root, known, raw.where(F.col("run_date") <= day), last_refresh)
+    return warehouse.incremental_refresh(spark, root, master, pages, raw.where(F.col("run_date") > day), REPORT_DATE)
+
+
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_raw_bars(spark, folder)
     run = str(raw.agg(F.max("run_date")).first()[0])

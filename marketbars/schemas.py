@@ -29,6 +29,11 @@ PROFILE_PAGES = _struct([
     ("html", StringType()), ("fetched_at", TimestampType()),
 ])
 
+CORPORATE_ACTIONS = _struct([
+    ("symbol", StringType()), ("ex_date", DateType()), ("split_ratio", DoubleType()),
+    ("cash_dividend", DoubleType()), ("notice_date", DateType()), ("notice_id", LongType()),
+])
+
 # Normalised bars: vendor names lower-cased, Currency dropped, NaN as null.
 BARS = _struct([
     ("symbol", StringType()), ("date", DateType()), ("open", DoubleType()),

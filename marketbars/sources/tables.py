@@ -10,10 +10,12 @@ without regard to case.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars import schemas
+from marketbars.sources.files import check_identifier
 
 
 def table_path(folder: str, name: str) -> str:
@@ -35,11 +37,42 @@ def read_profile_pages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.PROFILE_PAGES).parquet(table_path(folder, "profile_pages"))
 
 
-def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Expose DataFrames to SQL under their names, so reports can also be
-    written as ``spark.sql`` text (chained CTEs included)."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
+def read_corporate_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Notices of share splits and cash dividends, one row per notice."""
+    return spark.read.schema(schemas.CORPORATE_ACTIONS).parquet(table_path(folder, "corporate_actions"))
+
+
+def query_tables(spark: SparkSession, query: str, tables: dict[str, DataFrame], values=None) -> DataFrame:
+    """Run query text over DataFrames by name.
+
+    ``query`` is one SELECT, which may begin with named subqueries of its own.
+    ``values`` fills its placeholders: a dict for ``:name``, a list for ``?``. They
+    are bound as literals, so their text never acts as SQL. The names hold for this
+    query alone: no view is left behind, and calls don't disturb each other.
+    """
+    views = {check_identifier(name): f"query_{uuid.uuid4().hex}" for name in tables}
+    try:
+        for name, view in views.items():
+            tables[name].createOrReplaceTempView(view)
+        named = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
+        return spark.sql(f"{'WITH ' if named else ''}{named} SELECT * FROM (\n{query}\n)", args=values)
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
+
+
+def add_columns(spark: SparkSession, table: str, columns: dict[str, str]) -> DataFrame:
+    """Widen a catalog table by those of ``columns`` (name to type) that it lacks.
+
+    Only the table's schema changes: its files stay, and their rows read as null in
+    the new columns. A table that has all of them is left alone.
+    """
+    check_identifier(table)
+    known = {c.lower() for c in spark.read.table(table).columns}
+    missing = [f"{check_identifier(c)} {kind}" for c, kind in columns.items() if c.lower() not in known]
+    if missing:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(missing)})")
+    return spark.read.table(table)
 
 
 def read_listing(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-LANDED_TABLES = ("raw_bars", "listing_master", "profile_pages")
+LANDED_TABLES = ("raw_bars", "listing_master", "profile_pages", "corporate_actions")
 
 
 def duck(table_folder: str, extra: dict | None = None) -> duckdb.DuckDBPyConnection:

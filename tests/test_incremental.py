@@ -11,14 +11,14 @@ from oracles import assert_same_rows, oracle
 from marketbars.plans import history as H
 from marketbars.plans import incremental as I
 from marketbars.session import new_work_dir
-from marketbars.sinks.buckets import BucketedTable
+from marketbars.sinks.versions import VersionedTable
 from marketbars.sources.tables import read_raw_bars
 
 
 def test_upsert_equals_rebuild(spark, medium):
     raw = read_raw_bars(spark, medium)
     r0 = F.lit("2025-12-31").cast("date")
-    store = I.HistoryStore(spark, new_work_dir(spark, "t-upsert"), buckets=8)
+    store = I.HistoryStore(spark, new_work_dir(spark, "t-upsert"))
     store.replace(I.stored_rows(raw.where(F.col("run_date") <= r0)))
     before = store.table().toPandas()
     batch = raw.where(F.col("run_date") > r0)
@@ -32,47 +32,71 @@ def test_upsert_equals_rebuild(spark, medium):
 
 def test_resumed_load_equals_rebuild(spark, small):
     raw = read_raw_bars(spark, small)
-    store = I.HistoryStore(spark, new_work_dir(spark, "t-resume"), buckets=4)
-    I.load_runs(store, raw, runs_per_commit=200, stop_after_commits=1)
-    first = store.completed_through()
-    assert first is not None
-    final = I.load_runs(store, raw, runs_per_commit=200)
+    store = I.HistoryStore(spark, new_work_dir(spark, "t-resume"))
+    first = sorted(r.run_date for r in raw.select("run_date").distinct().collect())[:3]
+    paused = I.load_runs(store, raw, at_most=3)
+    assert sorted(r.run_date for r in I.loaded_runs(store).select("run_date").distinct().collect()) == first
+    assert_same_rows(paused, H.build_history(raw.where(F.col("run_date") <= F.lit(first[-1]))))
+    final = I.load_runs(store, raw)
     assert_same_rows(final, oracle(small, H.BUILD_HISTORY_SQL))
-    again = I.load_runs(store, raw, runs_per_commit=200)
-    assert_same_rows(again, final, rel=0.0)
+    assert_same_rows(I.load_runs(store, raw), final, rel=0.0)
+    assert I.load_runs(I.HistoryStore(spark, new_work_dir(spark, "t-none")), raw.where("false")).count() == 0
 
 
 class Stopped(Exception):
-    """Stands for the loss of the process in the middle of a commit."""
+    """Stands for the loss of the process in the middle of a load."""
 
 
-@pytest.mark.parametrize("commits_before", [0, 1])
-@pytest.mark.parametrize("stop", ["while writing rows", "before the manifest", "after the manifest"])
-def test_load_stopped_in_a_commit_equals_rebuild(spark, small, monkeypatch, stop, commits_before):
+@pytest.mark.parametrize("stop", ["in a run", "between runs and table", "in the table"])
+def test_stopped_load_equals_rebuild(spark, small, monkeypatch, stop):
     raw = read_raw_bars(spark, small)
-    store = I.HistoryStore(spark, new_work_dir(spark, "t-stop"), buckets=4)
-    if commits_before:
-        I.load_runs(store, raw, runs_per_commit=200, stop_after_commits=1)
-    before = store.completed_through()
-    publish = BucketedTable._publish
-
-    def stopped(table, state):
-        if stop == "while writing rows":
-            # Only the unfinished files of the writer are left.
-            commit = next(iter(state["folders"].values())).split("/")[1] if not commits_before else None
-            for folder in Path(table.path.removeprefix("file:")).glob(f"data/{commit or '*2-*'}"):
-                folder.rename(folder.with_name("_temporary"))
-        if stop == "after the manifest":
-            publish(table, state)
+    store = I.HistoryStore(spark, new_work_dir(spark, "t-stop"))
+    before = I.load_runs(store, raw, at_most=5).collect()
+
+    def stopped(*_):
+        raise Stopped
+
+    def stopped_in_the_table(table, rows, base, change):
+        rows.write.parquet(f"{table.path}/base={base}/change={change}")
+        (Path(table.path.removeprefix("file:")) / f"base={base}/change={change}/_SUCCESS").unlink()
         raise Stopped
 
     with monkeypatch.context() as patch:
-        patch.setattr(BucketedTable, "_publish", stopped)
+        if stop == "in a run":
+            patch.setattr(I, "write_partitioned", stopped)
+            # What the writer has not moved into place yet.
+            hidden = Path(store.path.removeprefix("file:")) / "runs/.spark-staging-1/run_date=2024-01-01"
+            raw.limit(5).write.parquet(str(hidden))
+        else:
+            patch.setattr(VersionedTable, "_write", stopped if stop == "between runs and table" else stopped_in_the_table)
         with pytest.raises(Stopped):
-            I.load_runs(store, raw, runs_per_commit=200)
-    assert (store.completed_through() == before) == (stop != "after the manifest")
-    resumed = I.load_runs(I.HistoryStore(spark, store.path), raw, runs_per_commit=200)
-    assert_same_rows(resumed, oracle(small, H.BUILD_HISTORY_SQL))
+            I.load_runs(store, raw)
+    assert_same_rows(store.table(), before, rel=0.0)
+    assert_same_rows(I.load_runs(I.HistoryStore(spark, store.path), raw), oracle(small, H.BUILD_HISTORY_SQL))
+
+
+def test_retracted_run(spark, small):
+    raw = read_raw_bars(spark, small)
+    only = raw.limit(1).withColumns({"symbol": F.lit("ONLY"), "run_date": F.lit("2026-12-30").cast("date"),
+                                     "ingest_seq": F.lit(10**12)})
+    raw = raw.unionByName(only)  # a symbol that no other run has
+    store = I.HistoryStore(spark, new_work_dir(spark, "t-retract"))
+    store.replace(I.stored_rows(raw))
+    before = store.table().collect()
+    runs = [r.run_date for r in raw.groupBy("run_date").count().orderBy(F.desc("count")).limit(1).collect()]
+    for run in [*runs, dt.date(2026, 12, 30)]:
+        of_run = F.col("run_date") == F.lit(run)
+        got = I.retract_run(store, raw, run).collect()
+        raw = raw.where(~of_run)
+        assert_same_rows(got, H.build_history(raw))
+    assert len(got) < len(before) and "ONLY" not in {r.symbol for r in got}
+    folders = store.rows._folders("")
+    for nothing in (runs[0], "1999-01-01"):
+        assert_same_rows(I.retract_run(store, raw, nothing), got, rel=0.0)
+    assert store.rows._folders("") == folders
+    # Bars delivered again later come back.
+    store.merge(only)
+    assert store.table().where("symbol = 'ONLY'").count() == 1
 
 
 def _replay_brute_force(raw_pd: pd.DataFrame) -> set:

@@ -81,14 +81,13 @@ def test_snapshot_run_reads_one_folder(spark, small):
     assert one.count() == raw.where(F.col("run_date") == F.lit(run)).count()
 
 
-def test_store_merge_reads_only_touched_buckets(spark, small):
+def test_merge_writes_only_touched_symbols(spark, small):
     from pyspark.sql import functions as F
     from marketbars.plans import incremental as I
     raw = read_raw_bars(spark, small)
-    store = I.HistoryStore(spark, new_work_dir(spark, "t-bucket-plan"), buckets=16)
+    store = I.HistoryStore(spark, new_work_dir(spark, "t-merge-plan"))
     store.replace(I.stored_rows(raw))
-    one_symbol = raw.where(F.col("symbol") == raw.select("symbol").first()[0])
-    staging, batch = store.stage_batch(one_symbol)
-    files = store.touched(batch).inputFiles()
-    assert files and len({f.rsplit("bucket=")[1].split("/")[0] for f in files}) == 1
-    store._remove(staging)
+    symbol = raw.select("symbol").first()[0]
+    store.merge(raw.where(F.col("symbol") == symbol))
+    written = spark.read.parquet(f"{store.rows.path}/base=1/change=1")
+    assert [r.symbol for r in written.select("symbol").distinct().collect()] == [symbol]

@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from oracles import assert_same_rows
 from marketbars import runs, schemas
 from marketbars.plans import history as H
+from marketbars.plans import listing as L
 from marketbars.plans import warehouse as W
 from marketbars.session import new_work_dir
 
@@ -31,10 +34,10 @@ def test_validation_rules(spark):
 def test_load_is_repeatable(spark, medium):
     root = new_work_dir(spark, "t-wh")
     first = runs.load_warehouse_into(spark, medium, root).collect()
-    listing_first = spark.read.parquet(f"{root}/stocks_list").collect()
+    listing_first = W.read_table(spark, root, "stocks_list").collect()
     second = runs.load_warehouse_into(spark, medium, root).collect()
     assert_same_rows(second, first, rel=0.0)
-    assert_same_rows(spark.read.parquet(f"{root}/stocks_list"), listing_first)
+    assert_same_rows(W.read_table(spark, root, "stocks_list"), listing_first)
     listed = {r.symbol for r in listing_first}
     assert {r.symbol for r in first} <= listed
     assert len({r.symbol for r in listing_first}) == len(listing_first)
@@ -56,7 +59,7 @@ def test_daily_refresh_publishes_to_a_database(spark, small):
         W.daily_refresh(spark, read_listing_master(spark, small), read_profile_pages(spark, small),
                         read_raw_bars(spark, small), root, "2027-01-08", as_of="2026-12-31", jdbc_url=url)
     for name in ["stocks_list", "stocks_historical", *W.REPORT_NAMES]:
-        assert_same_rows(read_jdbc(spark, url, name), spark.read.parquet(f"{root}/{name}"), rel=0.0)
+        assert_same_rows(read_jdbc(spark, url, name), W.read_table(spark, root, name), rel=0.0)
 
 
 def test_load_staged_run_equals_direct_load(spark, small):
@@ -70,3 +73,21 @@ def test_load_staged_run_equals_direct_load(spark, small):
     from_files = W.load_staged_run(spark, run_folder, new_work_dir(spark, "t-wh1"))
     direct = W.load_warehouse(spark, ids, hist, new_work_dir(spark, "t-wh2"))
     assert_same_rows(from_files, direct, rel=0.0)
+
+
+def test_incremental_refresh_equals_fresh_reports(spark, small):
+    from marketbars.plans import reports as R
+    from marketbars.sources.tables import read_listing_master, read_profile_pages, read_raw_bars
+    master, pages, raw = (read(spark, small) for read in (read_listing_master, read_profile_pages, read_raw_bars))
+    root, last = new_work_dir(spark, "t-refresh"), "2025-12-31"
+    old = L.listing_per_symbol(master.where(F.col("snapshot_date") <= last), pages.where(F.col("fetched_at") <= last))
+    W.start_warehouse(spark, root, old, raw.where(F.col("run_date") <= last), last)
+    new = raw.where(F.col("run_date") > last)
+    listing = L.backfill_profiles(L.merge_listing(old, master, L.latest_snapshot(master)), pages).collect()
+    fresh = R.all_reports(H.build_history(raw), spark.createDataFrame(listing, schemas.STOCKS_LIST), "2026-12-31")
+    fresh = {name: rows.collect() for name, rows in fresh.items()}
+    for bars in (new, new, new.where("false")):  # a repeated refresh, and one with nothing new
+        W.incremental_refresh(spark, root, master, pages, bars, "2026-12-31")
+        assert_same_rows(W.read_table(spark, root, "stocks_list"), listing)
+        for name, rows in fresh.items():
+            assert_same_rows(W.read_table(spark, root, name), rows)
