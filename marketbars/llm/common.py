@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+from weakref import WeakKeyDictionary
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.session import new_work_dir
@@ -15,14 +16,38 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Lets Spark delete a job's shuffle files as soon as the job has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     This cuts the lineage: a lost executor costs no more than its running tasks.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_work_dir(spark, name), spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    rows = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[rows] = path
+    return rows
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`stored` returned, once nothing reads them any more."""
+    for rows in tables:
+        path = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(rows))
+        path.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def once(value: Column, use) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def documents(docs: DataFrame) -> DataFrame:

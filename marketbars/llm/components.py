@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.common import stored
+from marketbars.llm.common import discard, stored
 
 
 def connected_components(links: DataFrame, name: str = "components") -> DataFrame:
@@ -34,6 +34,7 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
         low = wide.groupBy("a").agg(F.min("b").alias("low"))
         narrow = (wide.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), "low")
                   .where("a <> low").select("a", F.col("low").alias("b")).distinct())
-        pairs = stored(narrow, name)
+        last, pairs = pairs, stored(narrow, name)
+        discard(last)
     nodes = pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.union(pairs.select("b", "b").distinct())

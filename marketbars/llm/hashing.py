@@ -11,15 +11,22 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _BYTE_KEYS = mix(np.arange(256, dtype=np.uint64) + np.uint64(0x9E3779B97F4A7C15))
 _BASE = 0xD6E8FEB86659FD93
+KEPT_POWERS = (2 << 20) + (1 << 17)  # a slice of texts and some room
 _POWERS: list[np.ndarray] = []
 
 
 def _powers(n: int) -> list[np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
-    if not _POWERS or len(_POWERS[0]) < n:
-        size = max(n, 1 << 16) * 5 // 4
-        _POWERS[:] = [np.cumprod(np.full(size, b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 2**64))]
-    return _POWERS
+    """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each.
+
+    Up to KEPT_POWERS of them stay with the worker; more are made for one long text.
+    """
+    if _POWERS and len(_POWERS[0]) >= n:
+        return _POWERS
+    size = max(n, KEPT_POWERS)
+    powers = [np.cumprod(np.full(size, b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 2**64))]
+    if size == KEPT_POWERS:
+        _POWERS[:] = powers
+    return powers
 
 
 class TextHashes:

@@ -27,8 +27,8 @@ from marketbars.llm.hashing import TextHashes
 
 WIDTH = 5
 THRESHOLD_PERCENT = 80
-BUCKET_BYTES = 8 << 20
-SLICE_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 VERIFY_COST = 4
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = WIDTH):
@@ -123,7 +123,7 @@ def shared_prefixes(source: DataFrame, n_buckets: int, width: int = WIDTH,
     """
     def packed(ids, sizes, counts, keys):
         return pa.RecordBatch.from_arrays(_dealt(
-            (keys % np.uint64(n_buckets)).astype(np.uint16), np.repeat(ids, counts),
+            (keys % np.uint64(n_buckets)).astype(np.int32), np.repeat(ids, counts),
             np.repeat(sizes, counts), keys, np.zeros(len(keys), np.int32)), names=_names)
 
     def deal(batches):
@@ -141,16 +141,16 @@ def shared_prefixes(source: DataFrame, n_buckets: int, width: int = WIDTH,
     def count_holders(group):
         docs_, sizes, keys, _ = _gathered(group)
         order = np.argsort(keys)
-        keys = keys[order]
-        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        near = keys[order]
+        first = np.flatnonzero(np.concatenate(([True], near[1:] != near[:-1])))
         held = np.diff(np.append(first, len(keys)))
         held = np.repeat(held, held).astype(np.int32)
         kept = order[held > 1]
         # Documents side by side again, for their run lengths.
         by_doc = np.argsort(docs_[kept], kind="stable")
         held, kept = held[held > 1][by_doc], kept[by_doc]
-        keys = _gathered(group)[2][kept]
-        target = (mix(docs_[kept].astype(np.uint64)) % np.uint64(n_buckets)).astype(np.uint16)
+        keys = keys[kept]
+        target = (mix(docs_[kept].astype(np.uint64)) % np.uint64(n_buckets)).astype(np.int32)
         return pa.Table.from_arrays(_dealt(target, docs_[kept], sizes[kept], keys, held), names=_names)
 
     def choose_prefixes(group):
@@ -222,7 +222,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = THRESH
     """
     source = documents(docs).where("doc_id IS NOT NULL")
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = min(1 << 15, 1 << max(4, (int(size) // BUCKET_BYTES).bit_length()))
+    n_buckets = 1 << max(4, (int(size) // BUCKET_BYTES).bit_length())
     found = stored(shared_prefixes(source, n_buckets, width, percent), "shared_prefixes")
     # Equal sets: all their tokens are shared, so equal arrays of full length.
     keyed = found.withColumn("same", F.when(F.size("tokens") == F.col("n"), F.sha2(

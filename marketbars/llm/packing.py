@@ -26,7 +26,9 @@ from marketbars.llm.common import documents, stored, table, tokenizer_path
 CAPACITY = 2048
 END_OF_TEXT = 0
 GROUP_PIECES = 4096
-CACHED_WORDS = 600_000
+CACHED_WORDS = 100_000
+
+END_MARK = "<|endoftext|>"  # the one token that has an id of its own beside the learnt ones
 
 _ADJACENT_SPACE = re.compile(r"\s\s")
 
@@ -49,7 +51,7 @@ class _Words(dict):
         return ids
 
     def text(self, text: str) -> bytes:
-        if _ADJACENT_SPACE.search(text) or text[-1:].isspace():
+        if _ADJACENT_SPACE.search(text) or text[-1:].isspace() or END_MARK in text:
             return self.encode(text)
         first, *rest = text.split(" ")
         return (self.encode(first) if first else b"") + b"".join(map(self.__getitem__, rest))
@@ -66,13 +68,15 @@ def _encoder(path: str):
                    r"|\s+(?!\S)|\s+")
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encode = tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks,
-                                   special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks,
+                                     special_tokens={END_MARK: len(ranks)})
+
+        def encode(text):
+            return encoding.encode(text, allowed_special="all") if END_MARK in text else encoding.encode_ordinary(text)
     else:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
 
         def encode(text):
             return tokenizer.encode(text, add_special_tokens=False).ids
@@ -127,6 +131,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
                     rows, size = ([], [], [], [], []), 0
             if rows[0]:
                 yield _record_batch(rows)
+        words.clear()  # the worker goes on to other work
 
     return documents(docs).mapInArrow(tokenize, PIECES)
 

@@ -25,8 +25,8 @@ from marketbars.llm.hashing import TextHashes
 
 WINDOW = 50
 RUN = 20
-BUCKET_BYTES = 8 << 20
-SLICE_BYTES = 4 << 20
+BUCKET_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 FILTER_KEYS = 1 << 21
 REPEATED, MIXED = 1, 2
 

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm.common import table
+from marketbars.llm.common import once, table
 
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 14
@@ -72,11 +72,6 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*found) if found else F.lit(None).cast("struct<rule: string, verdict: string>")
 
 
-def _once(value: Column, use) -> Column:
-    """``use`` of a value that is computed once, however often ``use`` names it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def url_features(host: Column, path: Column) -> Column:
     """The distinct buckets of the URL's character n-grams; host and path are set off by a space."""
     def grams(letters: Column, n: int) -> Column:
@@ -84,7 +79,7 @@ def url_features(host: Column, path: Column) -> Column:
         return F.transform(places, lambda at: F.pmod(
             F.xxhash64(*(F.get(letters, at + k) for k in range(n))), F.lit(BUCKETS)).cast("int"))
 
-    return _once(F.split(F.concat(F.lit(" "), host, F.lit(" "), path, F.lit(" ")), ""),
+    return once(F.split(F.concat(F.lit(" "), host, F.lit(" "), path, F.lit(" ")), ""),
                  lambda letters: F.array_distinct(F.concat(*(grams(letters, n) for n in GRAMS))))
 
 
@@ -92,7 +87,7 @@ def blocked_probability(features: Column, weights: list[float]) -> Column:
     """The model's probability; ``weights`` has one number for each bucket, then the constant."""
     # One text literal, which the optimizer turns into an array once.
     known = F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
-    return _once(features, lambda at: 1 / (1 + F.exp(-weights[-1] - F.aggregate(
+    return once(features, lambda at: 1 / (1 + F.exp(-weights[-1] - F.aggregate(
         at, F.lit(0.0), lambda total, bucket: total + F.get(known, bucket)) / F.sqrt(F.size(at)))))
 
 

@@ -14,7 +14,7 @@ from marketbars.llm import (
     decontamination, jaccard_join, language, line_dedup, packing, personal_data, quality, repeated_text,
     toxicity, vector_links,
 )
-from marketbars.llm.common import tokenizer_path
+from marketbars.llm.common import held_out, tokenizer_path
 
 
 def texts(docs):
@@ -47,6 +47,29 @@ def test_packing_round_trip(odd_docs, no_docs):
     assert packing.pack(packing.token_pieces(no_docs, tokenizer_path())).count() == 0
 
 
+def test_marks_in_texts_have_their_own_id(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(tokenizer_path()), "byte_bpe_50k.json"))
+    marked = ["<|endoftext|>", "one <|endoftext|> two<|endoftext|>\n", "a<|endoftext|><|endoftext|> b", "<|endoftext"]
+    docs = spark.createDataFrame(list(enumerate(marked)), "doc_id long, text string")
+    for r in packing.token_pieces(docs, tokenizer_path()).collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == [*tokenizer.encode(marked[r.doc_id], add_special_tokens=False).ids, 0]
+
+
+def test_pipeline_stages(spark, small, odd_docs, no_docs):
+    # Each stage takes odd rows and columns whose names occur inside, and keeps the columns.
+    docs = odd_docs.selectExpr("*", "1 AS places", "2 AS row", "3 AS key", "4 AS hash", "5 AS a", "6 AS token")
+    texts_before = texts(docs)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small)
+        assert kept.columns == docs.columns, name
+        assert {1, 2, 3, 7, 9, 11} <= {r.doc_id for r in kept.collect()}, name
+        assert stage(spark, docs.where("false"), small).count() == 0, name
+    packed = {r.doc_id for r in corpus_pipeline.run(spark, small).select("doc_id").distinct().collect()}
+    every = {r.doc_id for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id").collect()}
+    assert packed < every and len(packed) > len(every) / 2 and texts_before[4]
+
+
 def test_pipeline_result_holds_the_tokens(spark, odd_docs):
     def rows(df):
         return sorted((r.doc_id, r.piece, r.length, bytes(r.ids)) for r in df.collect())
@@ -147,6 +170,33 @@ def test_near_equal_lines_of_usual_length(spark):
     assert got == {1: short, 2: "", 3: usual, 4: "", 5: rows[4][1]}
 
 
+def test_blank_lines_never_count(spark):
+    rows = [(1, "one\r\n\r\ntwo\r\n\t\r\nthree"), (2, " \n\r\n\t\n"), (3, "four\r\n\r\none\r")]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: rows[1][1], 3: "four\r\n\r"}
+
+
+def test_similar_lines_equal_all_pairs(spark):
+    choose = np.random.default_rng(8)
+    lines = []
+    for i in range(60):
+        base = list(prose(4000 + i, 25) + " äöü€")
+        for edits in (0, 1, 2, 4, 6, 8):
+            own = base.copy()
+            for at in choose.integers(0, len(base), edits):
+                own[at] = chr(choose.integers(65, 90))
+            lines.append("".join(own))
+    sets = [{t[i:i + 5] for i in range(len(t) - 4)} for t in lines]
+    close = [(a, b) for a, b in combinations(range(len(lines)), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id: r.text == "" for r in line_dedup.without_repeated_lines(docs).collect()}
+    root = components(range(len(lines)), close)
+    same = [got[i] == (root[i] != i) for i in range(len(lines))]
+    assert not any(got[i] and root[i] == i for i in got)  # no line goes without a similar one before it
+    assert np.mean(same) > 0.99 and 100 < sum(got.values())
+
+
 def test_leaks_with_edits(spark, odd_docs, no_docs):
     item = prose(50, 40)
     edited = item[:60] + "#" + item[61:150] + item[151:]
@@ -211,6 +261,24 @@ def test_vector_searches_stay_bounded(spark):
     assert max(r["count"] for r in parts) <= vector_links.BLOCKS
 
 
+def test_toxic_documents_are_caught(spark):
+    # Made up for the test: three of these words make a document toxic.
+    bad = ["blarg", "snorfle", "grumpf", "zwack", "quibber", "drelk", "morfin", "skrant"]
+    rows = []
+    for i in range(900):
+        words = prose(6000 + i, 60).split()
+        if i % 3 == 0:
+            for k in range(3):
+                words[7 * k + i % 7] = bad[(i // 3 * (k + 1) + k) % len(bad)]
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.drop("text"))
+    unseen = toxicity.grade_toxicity(docs.drop("toxic"), model).join(docs.where(held_out()).select("doc_id"), "doc_id").collect()
+    assert len(unseen) > 100
+    assert np.mean([r.toxic for r in unseen if r.doc_id % 3 == 0]) > 0.95
+    assert np.mean([r.toxic for r in unseen if r.doc_id % 3]) < 0.02
+
+
 @pytest.fixture(scope="module")
 def tables(spark, medium):
     return spark.read.parquet(f"{medium}/documents.parquet"), spark.read.parquet(f"{medium}/labels.parquet")
