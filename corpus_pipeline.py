@@ -21,9 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without lines that repeat or nearly repeat others; those with no other lines go."""
-    marked = docs.withColumn("_blank", ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)))
-    cleaned = line_dedup.without_repeated_lines(marked)
-    return cleaned.where(F.col("_blank") | F.col("text").rlike(r"\S")).drop("_blank")
+    return line_dedup.without_repeated_lines(docs, keep_emptied=False)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
