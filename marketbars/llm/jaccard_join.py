@@ -11,7 +11,8 @@ are asked for before a pair is verified.
 2. Equal sets become one, and tokens are counted again. For each prefix token, the document with the largest
    shared part is the hub; hubs are compared with all holders of their tokens.
 3. What is still in another component than its token's hub is compared with all
-   holders, so no link between components is missed.
+   holders, so no link between components is missed. Bitmaps of the tokens rule
+   out most of these pairs as they meet; they can't tell two similar sets apart.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ THRESHOLD_PERCENT = 80
 BUCKET_BYTES = 4 << 20
 SLICE_BYTES = 2 << 20
 VERIFY_COST = 4
+SKETCH = [f"s{i}" for i in range(16)]  # 1,024 bits: whether an odd number of a document's tokens fell on each
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = WIDTH):
     """The sorted distinct shingle hashes of every text, one array each.
@@ -119,7 +121,7 @@ def shared_prefixes(source: DataFrame, n_buckets: int, width: int = WIDTH,
     ``source`` has texts, or the sets that an earlier call returned.
 
     Columns: doc_id, n (set size), tokens (those that other documents hold too),
-    prefix (how many of them to join on) and matches (how many a pair must share).
+    prefix (how many of them to join on), matches (how many a pair must share) and SKETCH.
     """
     def packed(ids, sizes, counts, keys):
         return pa.RecordBatch.from_arrays(_dealt(
@@ -167,16 +169,19 @@ def shared_prefixes(source: DataFrame, n_buckets: int, width: int = WIDTH,
             # With m matches asked for, at most cost / m documents are verified.
             options = range(1, min(4, hi - lo - spare) + 1)
             matches = min(options, key=lambda m: cost[spare + m - 1] * (1 + VERIFY_COST / m))
-            rows.append((int(docs_[lo]), n, keys[lo:hi].view(np.int64), spare + matches, matches))
-        types = (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.int32(), pa.int32())
-        columns = zip(*rows, strict=True) if rows else [[]] * 5
+            odd = np.bincount((keys[lo:hi] % np.uint64(64 * len(SKETCH))).astype(int), minlength=64 * len(SKETCH)) & 1
+            rows.append((int(docs_[lo]), n, keys[lo:hi].view(np.int64), spare + matches, matches,
+                         *np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()))
+        types = (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.int32(), pa.int32(), *[pa.int64()] * len(SKETCH))
+        columns = zip(*rows, strict=True) if rows else [[]] * len(types)
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                    names=["doc_id", "n", "tokens", "prefix", "matches"])
+                                    names=["doc_id", "n", "tokens", "prefix", "matches", *SKETCH])
 
     return (source.mapInArrow(deal if "text" in source.columns else deal_sets, _PACKED)
             .groupBy("bucket").applyInArrow(count_holders, _PACKED)
             .groupBy("bucket").applyInArrow(
-                choose_prefixes, "doc_id long, n int, tokens array<long>, prefix int, matches int"))
+                choose_prefixes, ", ".join(["doc_id long, n int, tokens array<long>, prefix int, matches int",
+                                            *(f"{c} long" for c in SKETCH)])))
 
 
 _names = ["bucket", "docs", "sizes", "counts", "keys", "held"]
@@ -201,10 +206,14 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int, *more) -> DataF
     # A similar pair has at least so many common tokens, so its first few lie early in both sets.
     common = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent) - F.lit(1e-9))
     early = common - F.least("matches_a", "matches_b")
+    # Tokens that just one of both has: those that nobody shares, and at least one for each different bit.
+    different = (F.col("n_a") - F.col("shared_a") + F.col("n_b") - F.col("shared_b")
+                 + sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH))
     joined = left.join(right, "token").where(
         (F.col("doc_a") != F.col("doc_b"))
         & (F.col("shared_a") - F.col("place_a") > early) & (F.col("shared_b") - F.col("place_b") > early)
-        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
+        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+        & (different <= (F.col("n_a") + F.col("n_b")) * (100 - percent) / (100 + percent) + 1e-9))
     for condition in more:
         joined = joined.where(condition)
     return (joined.groupBy(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"))
@@ -236,7 +245,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = THRESH
     sets = stored(shared_prefixes(distinct.dropDuplicates(["doc_id"]), n_buckets, width, percent), "sets")
     holders = stored(sets.select(
         F.posexplode(F.slice("tokens", F.lit(1), F.col("prefix"))).alias("place", "token"), F.col("doc_id").alias("doc"),
-        "n", F.size("tokens").alias("shared"), "matches"), "holders")
+        "n", F.size("tokens").alias("shared"), "matches", *SKETCH), "holders")
     central = F.struct(F.col("shared") / F.col("n"), F.col("n"), -F.col("doc"))
     hub = stored(holders.groupBy("token").agg(F.max_by("doc", central).alias("hub"), F.count("*").alias("held"))
                  .where("held > 1").drop("held"), "hubs")
