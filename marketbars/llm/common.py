@@ -75,6 +75,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def text_bytes(column) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of an Arrow string column without nulls, and each text's offsets."""
+    if not len(column):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     kind = np.int64 if str(column.type).startswith("large") else np.int32
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, kind)[column.offset:column.offset + len(column) + 1]

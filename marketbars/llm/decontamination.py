@@ -44,9 +44,9 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Fragments:
-    """Fragments of benchmark items and where each of their q-grams occurs."""
+    """The distinct fragments of benchmark items, who holds each, and where its q-grams occur."""
 
-    item: np.ndarray
+    items: list[list[int]]
     text: list[bytes]
     gram: np.ndarray
     fragment: np.ndarray
@@ -56,14 +56,16 @@ class Fragments:
     @classmethod
     def of(cls, items, texts) -> Fragments:
         """Texts of fewer than Q bytes are left out: chance alone could match them."""
-        owner, cut = [], []
+        owners: dict[bytes, list[int]] = {}
         for item, text in zip(items, texts, strict=True):
             data = _FOLD[np.frombuffer((text or "").strip().encode(), np.uint8)].tobytes()
             spans = {(start, min(start + size, len(data))) for size, step in CUTS
                      for start in (*range(0, max(1, len(data) - size), step), max(0, len(data) - size))}
             for start, end in sorted(spans) if len(data) >= Q else ():
-                owner.append(item)
-                cut.append(data[start:end])
+                held = owners.setdefault(data[start:end], [])
+                if not held or held[-1] != item:
+                    held.append(item)
+        cut = list(owners)
         with np.errstate(over="ignore"):
             grams = [gram_hashes(np.frombuffer(c, np.uint8)) for c in cut]
         gram = np.concatenate([np.zeros(0, np.uint64), *grams])
@@ -72,7 +74,7 @@ class Fragments:
         order = np.argsort(gram, kind="stable")
         mark = np.zeros(_MARKS, bool)
         mark[gram & np.uint64(_MARKS - 1)] = True
-        return cls(np.array(owner, np.int64), cut, gram[order], fragment[order], place[order], mark)
+        return cls(list(owners.values()), cut, gram[order], fragment[order], place[order], mark)
 
     def budget(self, fragment: int) -> int:
         """Edits allowed: the given share, as long as the copy must still share a q-gram."""
@@ -80,7 +82,7 @@ class Fragments:
         return min(size * EDIT_PERCENT // 100, (size - Q) // Q)
 
     def find(self, data: np.ndarray, offsets: np.ndarray):
-        """Copies in consecutive texts: text, item, start, end and edits of each."""
+        """Copies in consecutive texts: text, fragment, start, end and edits of each."""
         folded = _FOLD[data]
         gram = gram_hashes(folded)
         at = np.flatnonzero(self.mark[gram & np.uint64(_MARKS - 1)])
@@ -98,7 +100,7 @@ class Fragments:
         sizes = np.array([len(t) for t in self.text])
         diagonal = at - self.place[entry] + FRAGMENT
         width = 2 * (budgets[fragment] + 1)
-        found = set()
+        found, known = set(), {}  # texts that repeat themselves are aligned once
         for shift in (0, 1):
             band = (diagonal + shift * width // 2) // width
             key = np.stack([text, fragment, band, self.place[entry]])
@@ -106,16 +108,19 @@ class Fragments:
             bands, shared = np.unique(key, axis=1, return_counts=True)
             needed = sizes - Q + 1 - Q * budgets
             for t, f, b in bands[:, shared >= needed[bands[1]]].T.tolist():
-                if any((t, self.item[f], f, b + d, s) in found for d in (-1, 0, 1) for s in (0, 1)):
+                if any((t, f, b + d, s) in found for d in (-1, 0, 1) for s in (0, 1)):
                     continue
                 w, k = 2 * (int(budgets[f]) + 1), int(budgets[f])
                 first = b * w - shift * w // 2 - FRAGMENT
                 start, end = max(int(offsets[t]), first - k), min(int(offsets[t + 1]), first + w + int(sizes[f]) + k)
-                match = align(self.text[f], folded[start:end].tobytes(), k)
+                window = folded[start:end].tobytes()
+                if (f, window) not in known:
+                    known[f, window] = align(self.text[f], window, k)
+                match = known[f, window]
                 if match:
-                    found.add((t, self.item[f], f, b, shift))
+                    found.add((t, f, b, shift))
                     base = start - int(offsets[t])
-                    yield t, int(self.item[f]), base + match[0], base + match[1], match[2]
+                    yield t, f, base + match[0], base + match[1], match[2]
 
 
 def align(pattern: bytes, text: bytes, budget: int):
@@ -199,8 +204,9 @@ def _finder(shared):
             data, offsets = text_bytes(batch.column(1))
             for start, end in slices(offsets, SLICE_BYTES):
                 with np.errstate(over="ignore"):
-                    rows = list(fragments.find(data[offsets[start]:offsets[end]],
-                                               offsets[start:end + 1] - offsets[start]))
+                    rows = [(text, item, *rest) for text, fragment, *rest in fragments.find(
+                        data[offsets[start]:offsets[end]], offsets[start:end + 1] - offsets[start])
+                        for item in fragments.items[fragment]]
                 if rows:
                     text, item, low, high, edits = zip(*rows, strict=True)
                     yield pa.RecordBatch.from_arrays(

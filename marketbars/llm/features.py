@@ -80,9 +80,12 @@ def sample_rows(docs: DataFrame, labels: DataFrame, columns: list[str], limit: i
 
 
 class Sample:
-    """Features of a bounded sample, gathered on the driver to fit a model."""
+    """Features of a bounded sample, gathered on the driver to fit a model.
 
-    def __init__(self, rows: DataFrame, columns: list[str], n_features: int, extra=(), stems=STEM_BYTES):
+    Without ``counted``, only their presence is gathered, and ``count`` is None.
+    """
+
+    def __init__(self, rows: DataFrame, columns: list[str], n_features: int, extra=(), stems=STEM_BYTES, counted=True):
         def extract(batches):
             for batch in batches:
                 for start, end, f in featured(batch, n_features, stems):
@@ -91,7 +94,7 @@ class Sample:
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).slice(start, end - start).cast(pa.int64()),
                         pa.array([feature[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)]),
-                        pa.array([count[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)]),
+                        pa.array([count[a:b].tobytes() if counted else b"" for a, b in zip(cut[:-1], cut[1:], strict=True)]),
                         pa.array([row.tobytes() for row in f.statistics]),
                         *(batch.column(2 + i).slice(start, end - start).cast(pa.float64())
                           for i in range(len(columns) + len(extra)))],
@@ -101,13 +104,12 @@ class Sample:
                             *(f"{c} double" for c in (*columns, *extra))])
         got = rows.select("doc_id", "text", *columns, *extra).mapInArrow(extract, schema).toArrow()
         got = got.take(pa.array(np.argsort(got["doc_id"].to_numpy(), kind="stable")))
-        features = [np.frombuffer(x, np.int32) for x in got["feature"].to_pylist()]
-        self.n = len(features)
-        self.bounds = np.concatenate(([0], np.cumsum([len(x) for x in features]))).astype(np.int64)
-        self.feature = np.concatenate([np.zeros(0, np.int32), *features])
-        self.count = np.frombuffer(b"".join(got["count"].to_pylist()), np.int32)
-        self.statistics = np.frombuffer(b"".join(got["statistics"].to_pylist()), np.float32
-                                        ).reshape(self.n, len(STATISTICS))
+        self.n = len(got)
+        # Views of the gathered columns, which hold most of the driver's memory here.
+        data, offsets = text_bytes(got["feature"].combine_chunks())
+        self.bounds, self.feature = offsets // 4, data.view(np.int32)
+        self.count = text_bytes(got["count"].combine_chunks())[0].view(np.int32) if counted else None
+        self.statistics = text_bytes(got["statistics"].combine_chunks())[0].view(np.float32).reshape(self.n, len(STATISTICS))
         self.columns = {c: got[c].to_numpy() for c in (*columns, *extra)}
 
     def only(self, features: np.ndarray) -> Sample:
@@ -115,7 +117,8 @@ class Sample:
         kept = features[self.feature]
         less = copy(self)
         less.bounds = np.concatenate(([0], np.cumsum(kept)))[self.bounds]
-        less.feature, less.count = self.feature[kept], self.count[kept]
+        less.feature = self.feature[kept]
+        less.count = None if self.count is None else self.count[kept]
         return less
 
     def batches(self, size: int, random: np.random.Generator):

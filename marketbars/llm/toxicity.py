@@ -105,7 +105,7 @@ def severity_grades(sample: Sample, toxic, n_grades: int = N_GRADES) -> np.ndarr
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> OrdinalRegression:
     """Learn from ``labels.toxic`` (0 or 1) of at most ``rows`` documents outside the held-out fifth."""
-    sample = Sample(sample_rows(docs, labels, ["toxic"], rows), ["toxic"], N_FEATURES)
+    sample = Sample(sample_rows(docs, labels, ["toxic"], rows), ["toxic"], N_FEATURES, counted=False)
     return OrdinalRegression(N_FEATURES, N_GRADES).fit(sample, severity_grades(sample, sample.columns["toxic"]))
 
 
