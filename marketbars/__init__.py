@@ -4,8 +4,8 @@ The package turns landed security-master downloads, company profile pages and
 vendor price bars into a validated daily price table with traded value, moving
 means and returns; publishes latest-price, monthly, yearly, all-time and
 industry reports; stages and loads tables through CSV, Parquet and JDBC; keeps
-the table current incrementally or from a stream; and trains and scores a
-next-day opening-price forecaster for every symbol in parallel.
+the table current incrementally or from a stream; and adjusts prices for splits
+and dividends.
 
 Layout:
     sources/    readers for landed tables, CSV, Parquet snapshots and JDBC

@@ -70,8 +70,8 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> str:
     """Make this package importable in the cluster's Python workers.
 
-    The profile-page parser and the forecaster run as pandas functions on
-    executors, which import ``marketbars``; this zips the installed package
+    The profile-page parser runs as a pandas function on executors, which import
+    ``marketbars``; this zips the installed package
     and adds it to every worker's path with ``addPyFile``.
     """
     import shutil
