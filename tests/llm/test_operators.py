@@ -261,6 +261,14 @@ def test_vector_links_equal_brute_force(spark):
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i in (600, 601, 602, 604))
 
 
+def test_repeated_vectors_are_no_links_to_themselves(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, 2.0]), (3, [0.0, 2.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in vector_links.linked_vectors(vectors).collect())
+    assert got == [(1, 0, 1), (1, 0, 1), (2, 1, 2), (3, 1, 2), (3, 1, 2)]
+    assert vector_links.linked_vectors(vectors.where("false")).count() == 0
+
+
 def test_vector_searches_stay_bounded(spark):
     blocks = spark.range(50).selectExpr("3 AS size", "int(id) AS shard", "50 AS shards", "binary(string(id)) AS ids",
                                         "binary('') AS copies", "binary('') AS vectors")
