@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketbars.plans import (
-    adjusted, analytics, extracts, forecast, incremental, quality, reports, staging, warehouse,
+    adjusted, analytics, extracts, forecast, incremental, quality, reports, screens, staging,
+    warehouse,
 )
 from marketbars.plans import history as hist_plans
 from marketbars.plans import listing as listing_plans
@@ -258,6 +259,19 @@ def unexplained_price_moves(spark: SparkSession, folder: str) -> DataFrame:
     return adjusted.unexplained_price_moves(history(spark, folder), read_corporate_actions(spark, folder))
 
 
+def backtest_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    return screens.backtest_momentum(adjusted_history(spark, folder))
+
+
+def correlated_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    return screens.correlated_symbols(adjusted_history(spark, folder))
+
+
+def stock_screener(spark: SparkSession, folder: str) -> DataFrame:
+    return stored(spark, stock_screener=screens.stock_screener(
+        listing(spark, folder), history(spark, folder), read_corporate_actions(spark, folder)))
+
+
 # ---- checks ------------------------------------------------------------------------
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
