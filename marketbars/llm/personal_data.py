@@ -1,16 +1,21 @@
 """Finds personal data in texts: fixed patterns, completed by a skip-chain random field.
 
-The patterns give sure spans. The field labels the words that could belong to
-personal data, those with a digit or an at sign. Neighbouring words share a
+The patterns give sure spans. The field labels the other words that could belong
+to personal data, those with a digit or an at sign. Neighbouring words share a
 potential, and so do words of one document that repeat each other up to
-punctuation, however far apart. Loopy message passing makes their labels agree:
-a number that the patterns find once is then also found where it is written
-differently. Its weights are learnt from the spans of the patterns.
+punctuation, or end in the same nine digits, however far apart. Loopy message
+passing makes their labels agree: a number that the patterns find once is then
+also found where it is written differently.
+
+The field learns from the patterns' spans with their labels hidden. Each is written
+twice more without its usual punctuation: once as it is, and once with other letters
+and digits, which is no personal data. Only the link to the span tells them apart.
 """
 
 from __future__ import annotations
 
 import re
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -23,7 +28,7 @@ from marketbars.llm.common import documents, table
 KINDS = ("email", "ip", "card", "phone")
 N_FEATURES = 1 << 12
 SAMPLE_ROWS = 4000
-CERTAIN = 0.9
+CERTAIN = 0.6
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -31,8 +36,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ANY = re.compile(r"[0-9@]")
-_WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
+# Up to six groups of digits with single spaces between them count as one word.
+_WORD = re.compile(r"(?<!\S)(?:[+(]*+[0-9][0-9()./-]*+(?: [(]?[0-9][0-9()./-]*+){1,5}(?=[,;:!?]?(?!\S))"
+                   r"|[^\s0-9@]*+[0-9@]\S*)")
 _OTHER = re.compile(r"[^0-9a-z@]+")
+_JOINERS = ("-", "/", "_", "")
+_CHANGED = str.maketrans("0123456789" + ascii_lowercase, "3456789012" + ascii_lowercase[3:] + ascii_lowercase[:3])
 
 
 def _emails(text):
@@ -73,43 +82,86 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def _key(word: str) -> str:
+    """What equal or similar words have in common; empty for words too short to tell."""
+    digits = re.sub(r"[^0-9]+", "", word)
+    if len(digits) >= 9 and "@" not in word:
+        return digits[-9:]
+    key = _OTHER.sub(".", word).strip(".")
+    return key if len(key) > 3 else ""
+
+
 class Words:
-    """The words of one text that may be personal data, as nodes of the field."""
+    """The pattern spans of one text and its other words that may be personal data, as nodes of the field.
+
+    ``label`` is 0 for the other words. ``same`` is the node before that has the same key.
+    """
 
     def __init__(self, text: str, spans):
-        self.spans = [m.span() for m in _WORD.finditer(text)]
-        n = len(self.spans)
-        self.label = np.zeros(n, np.int8)
-        starts = np.array([s for s, _ in self.spans], int)
-        ends = np.array([e for _, e in self.spans], int)
-        for kind, start, end in spans:
-            self.label[np.searchsorted(ends, start, "right"):np.searchsorted(starts, end)] = kind + 1
+        found = []
+        for start, end, kind in sorted((s, e, k) for k, s, e in spans):
+            if found and start < found[-1][1]:
+                found[-1] = (found[-1][0], max(end, found[-1][1]), found[-1][2])
+            else:
+                found.append((start, end, kind + 1))
+        nodes, at = list(found), 0
+        for start, end, _ in [*found, (len(text), None, 0)]:
+            # A word that runs into a span belongs to it.
+            nodes += [(*m.span(), 0) for m in _WORD.finditer(text, at, start) if m.end() < start or end is None]
+            at = end
+        nodes.sort()
+        n = len(nodes)
+        self.spans = [(start, end) for start, end, _ in nodes]
+        self.label = np.array([label for _, _, label in nodes], np.int8)
         self.feature = np.zeros((n, 3), np.int32)
         self.near, self.same = np.full(n, -1, np.int32), np.full(n, -1, np.int32)
         last: dict[str, int] = {}
         for i, (start, end) in enumerate(self.spans):
-            word = text[start:min(end, start + 64)].lower()
-            shape = "".join("9" if c.isdigit() else "a" if c.isalpha() else c for c in word)
+            word = text[start:end].lower()
+            shape = re.sub(r"[^\W\d_]", "a", re.sub("[0-9]", "9", word))
             brief = re.sub(r"(.)\1+", r"\1", shape)
-            for k, name in enumerate((shape, "~" + brief, f"#{sum(map(str.isdigit, word))}")):
-                self.feature[i, k] = crc32(name.encode()) % N_FEATURES
+            for k, name in enumerate((shape, "~" + brief, f"#{shape.count('9')}")):
+                self.feature[i, k] = crc32(name.encode("utf-8", "replace")) % N_FEATURES
             if i and start - self.spans[i - 1][1] <= 1:
                 self.near[i] = i - 1
-            key = _OTHER.sub("", word)
-            self.same[i] = last.get(key, -1) if len(key) > 3 else -1
-            last[key] = i
+            if key := _key(word):
+                self.same[i] = last.get(key, -1)
+                last[key] = i
+
+
+def training_words(text: str) -> tuple[Words, np.ndarray]:
+    """The nodes of a text with every pattern span written twice more, and which of them to learn from.
+
+    Those are the rewritten spans, labelled as the patterns label the original, their
+    changed copies, and the words that share no key with a span. Spans themselves are always
+    known, and what a word that repeats one really is, the patterns can't say.
+    """
+    spans = pattern_spans(text)
+    known = {_key(text[start:end].lower()) for _, start, end in spans}
+    whole, rewritten = text, []
+    for i, (kind, start, end) in enumerate(spans):
+        # Without any punctuation only long numbers keep their key.
+        joiner = _JOINERS[(start + i) % (4 if KINDS[kind] in ("card", "phone") else 3)]
+        word = re.sub(r"[^0-9A-Za-z@]+", joiner, text[start:end]).strip("-/_")
+        rewritten.append((kind, len(whole) + 2, len(whole) + 2 + len(word)))
+        # Two line ends keep them from being neighbours.
+        whole += f"\n\n{word}\n\n{word.lower().translate(_CHANGED)}"
+    words = Words(whole, spans + rewritten)
+    learn = [start >= len(text) if label else _key(whole[start:end].lower()) not in known
+             for (start, end), label in zip(words.spans, words.label, strict=True)]
+    return words, np.array(learn, bool)
 
 
 class SkipChainField:
-    """Weights of labels by feature, by neighbouring label and by the label of a repeated word."""
+    """Weights of labels by feature and by neighbouring label, and of the agreement of repeated words."""
 
     def __init__(self):
         n = len(KINDS) + 1
         self.own, self.near, self.same = np.zeros((N_FEATURES, n)), np.zeros((n, n)), np.zeros((n, n))
 
-    def fit(self, feature, near, same, label, turns=200, rate=0.3, shrink=1e-3):
-        """Maximise the pseudo-likelihood: each word's label given the labels around it."""
-        n = len(label)
+    def fit(self, feature, near, same, label, learn, turns=400, rate=0.3, shrink=1e-3):
+        """Maximise the pseudo-likelihood of the words to ``learn``: each one's label given those around it."""
+        n = learn.sum()
         if not n:
             self.own[:, 0] = 1
             return self
@@ -121,10 +173,12 @@ class SkipChainField:
             for weight, a, b in links:
                 np.add.at(score, b, one[a] @ weight)
                 np.add.at(score, a, one[b] @ weight.T)
-            slope = (one - _softmax(score)) / n
+            slope = (one - _softmax(score)) * learn[:, None] / n
             grads = [np.zeros(self.own.shape)]
             np.add.at(grads[0], feature, slope[:, None, :])
             grads += [one[a].T @ slope[b] + slope[a].T @ one[b] for _, a, b in links]
+            # All kinds share one weight of agreement, so rare kinds profit from common ones.
+            grads[2] = np.eye(len(grads[2])) * np.trace(grads[2])
             for weight, grad, seen in zip((self.own, self.near, self.same), grads, state, strict=True):
                 grad = grad - shrink * weight / n
                 seen += grad**2
@@ -182,14 +236,15 @@ def fit_field(docs: DataFrame, rows: int = SAMPLE_ROWS) -> SkipChainField:
 
     def nodes(batches):
         for batch in batches:
-            words = [Words(t, pattern_spans(t)) for t in batch.column(1).to_pylist()]
+            words = [training_words(t) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), *(
-                pa.array([getattr(w, name).tobytes() for w in words], pa.binary())
-                for name in ("feature", "near", "same", "label"))], names=["doc_id", "feature", "near", "same", "label"])
+                pa.array([getattr(w, name).tobytes() for w, _ in words], pa.binary())
+                for name in ("feature", "near", "same", "label")), pa.array([x.tobytes() for _, x in words], pa.binary())],
+                names=["doc_id", "feature", "near", "same", "label", "learn"])
 
     got = (documents(docs).join(F.broadcast(chosen), "doc_id")
-           .mapInArrow(nodes, "doc_id long, feature binary, near binary, same binary, label binary").toArrow())
-    words = []
+           .mapInArrow(nodes, "doc_id long, feature binary, near binary, same binary, label binary, learn binary").toArrow())
+    words, learn = [], [np.zeros(0, bool)]
     for row in got.sort_by("doc_id").drop_columns(["doc_id"]).to_pylist():
         word = Words("", [])
         word.feature = np.frombuffer(row["feature"], np.int32).reshape(-1, 3)
@@ -197,7 +252,8 @@ def fit_field(docs: DataFrame, rows: int = SAMPLE_ROWS) -> SkipChainField:
         word.label = np.frombuffer(row["label"], np.int8)
         word.spans = [None] * len(word.label)
         words.append(word)
-    return SkipChainField().fit(*_joined(words)[:4])
+        learn.append(np.frombuffer(row["learn"], bool))
+    return SkipChainField().fit(*_joined(words)[:4], np.concatenate(learn))
 
 
 def personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:

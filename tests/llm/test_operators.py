@@ -242,6 +242,30 @@ def test_personal_data_patterns_and_repeats(spark, odd_docs, no_docs):
     assert personal_data.personal_data(no_docs, personal_data.SkipChainField()).count() == 0
 
 
+def test_personal_data_is_found_through_its_twin(spark):
+    # Invented addresses and numbers.
+    def text(i):
+        phone, email = f"+1 (555) {i:03}-{i * 37 % 10000:04}", f"ann.{i}@mail{i}.example.com"
+        ip, card = f"10.{i % 200}.7.{i % 250}", "4111 1111 1111 1111"
+        return (f"Order {i * 7919} of {i} parts, room 12. Call {phone} or write to {email} from {ip}, paid by {card}."
+                f" Item {10 ** 10 + i * 31337} costs 1,{i:03} and was seen {i % 9} times.")
+
+    learnt = spark.createDataFrame([(i, text(i)) for i in range(150)], "doc_id long, text string")
+    field = personal_data.fit_field(learnt)
+    twins = {"+44 20 7946 0958": "442079460958", "bob.q@site.example.org": "bob.q@site,example,org",
+             "192.0.2.17": "192-0-2-17", "5500 0000 0000 0004": "5500/0000/0000/0004"}
+    far = " and so on" * 50
+    rows = [(n, f"{known} first.{far} Later {twin} again.") for n, (known, twin) in enumerate(twins.items())]
+    rows += [(n + 10, f"Nothing first.{far} Later {twin} again.") for n, twin in enumerate(twins.values())]
+    found = {r.doc_id: r for r in personal_data.personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string"), field).collect()}
+    texts_of = dict(rows)
+    for n, twin in enumerate(twins.values()):
+        added = [s for s in found[n].spans if s not in found[n].base]
+        assert [(s.kind, texts_of[n][s.start:s.end]) for s in added] == [(found[n].base[0].kind, twin)]
+        assert not found[n + 10].spans
+
+
 def test_vector_links_equal_brute_force(spark):
     random = np.random.default_rng(4)
     centre = random.normal(size=(30, 16))
