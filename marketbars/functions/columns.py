@@ -25,12 +25,6 @@ def traded_value(open_col="open", volume_col="volume") -> Column:
     return product.try_cast("bigint")
 
 
-def full_window_mean(value: str, frame, size: int) -> Column:
-    """Mean of ``value`` over a rows frame, null unless the frame holds
-    ``size`` rows and none of them is null."""
-    return F.when(F.count(value).over(frame) == size, F.avg(value).over(frame))
-
-
 def ratio_change(current: str, window) -> Column:
     """current / previous - 1 over the window; null on the first row, when
     either value is null, or when the previous value is 0."""

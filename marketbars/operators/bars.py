@@ -5,9 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from marketbars.functions.columns import (
-    full_window_mean, nan_to_null, ratio_change, traded_value,
-)
+from marketbars.functions.columns import nan_to_null, ratio_change, traded_value
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 BAR_VALUES = PRICE_COLUMNS + ["volume"]
@@ -49,6 +47,26 @@ def symbol_window():
     return Window.partitionBy("symbol").orderBy("date")
 
 
+def add_moving_means(rows: DataFrame, value: str, window, sizes: dict[str, int]) -> DataFrame:
+    """Add a column for each of ``sizes``: the mean of ``value`` over that many rows up to this one.
+
+    It is null unless all these rows exist and none has a null value. A long sum is
+    put together from shorter ones (50 rows from five sums of 10), so that a row takes
+    a few additions instead of one for every row of its frame.
+    """
+    columns, sums = [c for c in rows.columns if c not in sizes], {1: value}
+    for size in sorted(set(sizes.values())):
+        known = max(n for n in sums if size % n == 0)
+        while known < size:
+            parts = max((n for n in range(2, 11) if size // known % n == 0), default=size // known)
+            # lag gives null before a symbol's first row, and a sum with a null is null.
+            total = sum((F.lag(sums[known], i * known).over(window) for i in range(1, parts)), F.col(sums[known]))
+            known *= parts
+            sums[known] = f"_sum_{known}"
+            rows = rows.withColumn(sums[known], total)
+    return rows.select(*columns, *[(F.col(sums[size]) / size).alias(name) for name, size in sizes.items()])
+
+
 def add_indicators(bars: DataFrame, short: int = 50, long: int = 200, keep=()) -> DataFrame:
     """Add market_cap, sma_50, sma_200 and returns to one-row-per-day bars.
 
@@ -57,11 +75,6 @@ def add_indicators(bars: DataFrame, short: int = 50, long: int = 200, keep=()) -
     never grows with the number of symbols or deliveries.
     """
     w = symbol_window()
-    return bars.select(
-        "symbol", "date", "open", "high", "low", "close", "volume",
-        traded_value().alias("market_cap"),
-        full_window_mean("open", w.rowsBetween(-(short - 1), 0), short).alias(f"sma_{short}"),
-        full_window_mean("open", w.rowsBetween(-(long - 1), 0), long).alias(f"sma_{long}"),
-        ratio_change("close", w).alias("returns"),
-        *keep,
-    )
+    bars = bars.select("symbol", "date", *BAR_VALUES, ratio_change("close", w).alias("returns"), *keep)
+    return add_moving_means(bars, "open", w, {f"sma_{short}": short, f"sma_{long}": long}).select(
+        "symbol", "date", *BAR_VALUES, traded_value().alias("market_cap"), f"sma_{short}", f"sma_{long}", "returns", *keep)

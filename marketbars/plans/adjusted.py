@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from marketbars.functions.columns import full_window_mean, ratio_change
-from marketbars.operators.bars import PRICE_COLUMNS, symbol_window
+from marketbars.functions.columns import ratio_change
+from marketbars.operators.bars import PRICE_COLUMNS, add_moving_means, symbol_window
 from marketbars.schemas import HISTORY_COLUMNS
 
 # Means that differ by less than this share count as equal.
@@ -66,10 +66,8 @@ def adjusted_history(history: DataFrame, actions: DataFrame) -> DataFrame:
     bars = bars_with_actions(history, actions).where("NOT is_action").withColumns({
         **{c: F.col(c) * F.col("price_factor") for c in PRICE_COLUMNS},
         "volume": F.col("volume") * F.col("volume_factor")})
-    return bars.withColumns({
-        "sma_50": full_window_mean("open", w.rowsBetween(-49, 0), 50),
-        "sma_200": full_window_mean("open", w.rowsBetween(-199, 0), 200),
-        "returns": ratio_change("close", w)}).select(*HISTORY_COLUMNS)
+    bars = bars.withColumn("returns", ratio_change("close", w))
+    return add_moving_means(bars, "open", w, {"sma_50": 50, "sma_200": 200}).select(*HISTORY_COLUMNS)
 
 
 def backtest_crossovers(adjusted: DataFrame) -> DataFrame:
