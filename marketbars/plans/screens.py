@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
+from marketbars.llm.common import stored
 from marketbars.plans.adjusted import EQUAL, bars_with_actions
 
 # Symbols of one block of a correlation matrix: two blocks of 3,000 days take some 100 MB in a task.
@@ -82,10 +83,10 @@ def backtest_momentum(adjusted: DataFrame, groups: int = 10) -> DataFrame:
     return earned.select(first_day.alias("month"), "bucket", "n_symbols", "mean_return", growth.alias("growth"))
 
 
-def _matrix(rows: pd.DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(own_days, own_returns, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Returns by symbol and day, and which of them are known; the others are 0."""
-    returns, known = np.zeros((len(rows), len(days))), np.zeros((len(rows), len(days)), bool)
-    for i, (day, value) in enumerate(zip(rows.days, rows.returns)):
+    returns, known = np.zeros((len(own_days), len(days))), np.zeros((len(own_days), len(days)), bool)
+    for i, (day, value) in enumerate(zip(own_days, own_returns)):
         at = np.searchsorted(days, day)
         returns[i, at], known[i, at] = value, True
     return returns, known
@@ -139,40 +140,54 @@ def _best_peers(k: int, min_days: int):
                              "correlation": found[row, column], "score": score[row, column]})
         return rows[rows.score.notna()]
 
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("symbol")
-        days = np.unique(np.concatenate(rows.days.to_list()))
-        left, right = (rows[rows.block == block] for block in key)
-        a, b = left.symbol.to_numpy(), right.symbol.to_numpy()
-        n, found = correlations(_matrix(left, days), _matrix(right, days), min_days)
-        if key[0] == key[1]:
-            upper = np.triu(np.ones(found.shape, bool), 1)
-            found = np.where(upper, found, found.T)
-            np.fill_diagonal(found, np.nan)
-            return best(a, a, n, found)
-        return pd.concat([best(a, b, n, found), best(b, a, n.T, found.T)])
+    def compare(pairs):
+        for batch in pairs:
+            for pair in batch.itertuples():
+                a, b = pair.symbols, pair.other_symbols
+                days = np.unique(np.concatenate([*pair.days, *pair.other_days]))
+                n, found = correlations(_matrix(pair.days, pair.returns, days),
+                                        _matrix(pair.other_days, pair.other_returns, days), min_days)
+                if pair.block == pair.other_block:
+                    upper = np.triu(np.ones(found.shape, bool), 1)
+                    found = np.where(upper, found, found.T)
+                    np.fill_diagonal(found, np.nan)
+                    yield best(a, a, n, found)
+                else:
+                    yield best(a, b, n, found)
+                    yield best(b, a, n.T, found.T)
 
     return compare
 
 
+def block_pairs(blocks: DataFrame) -> DataFrame:
+    """Every two stored blocks, and each with itself.
+
+    Tasks read the blocks that they compare from storage. A join by key would first
+    copy each block to disk once for every other one.
+    """
+    others = blocks.select(*[F.col(c).alias(f"other_{c}") for c in blocks.columns])
+    return blocks.hint("shuffle_replicate_nl").join(others, F.col("block") <= F.col("other_block"))
+
+
 def correlated_symbols(adjusted: DataFrame, k: int = 10, min_days: int = 250) -> DataFrame:
     """Each symbol's ``k`` peers whose daily returns correlate most with its own, over their common days.
 
     A pair needs ``min_days`` common days and two series that move. Every pair is compared:
-    symbols are dealt into blocks, and each task compares two blocks and keeps only
-    the best peers. The number of blocks grows with that of symbols, a task's size doesn't.
+    symbols are dealt into blocks, and tasks compare two blocks at a time and keep only
+    the best peers. The number of blocks grows with that of symbols, a block's size doesn't.
     """
-    n_blocks = adjusted.agg(F.ceil(F.count_distinct("symbol") / BLOCK)).scalar()
     # A symbol's series is bounded by the calendar. One that never moves has no correlation.
-    series = adjusted.where(F.abs("returns") < float("inf")).groupBy("symbol").agg(
+    series = stored(adjusted.where(F.abs("returns") < float("inf")).groupBy("symbol").agg(
         F.collect_list(F.struct(F.unix_date("date").alias("day"), "returns")).alias("s"),
         (F.max("returns") - F.min("returns")).alias("spread")).where(
-        (F.size("s") >= min_days) & (F.col("spread") > EQUAL))
-    dealt = series.select("symbol", F.col("s.day").alias("days"), F.col("s.returns").alias("returns"),
-                          n_blocks.alias("n_blocks")).withColumn("block", F.pmod(F.xxhash64("symbol"), "n_blocks"))
-    pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))).select(
-        "symbol", "days", "returns", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    found = pairs.groupBy("first", "second").applyInPandas(
+        (F.size("s") >= min_days) & (F.col("spread") > EQUAL)).select(
+        "symbol", F.col("s.day").alias("days"), F.col("s.returns").alias("returns")), "return-series")
+    n_blocks = -(-series.count() // BLOCK) or 1
+    dealt = series.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(n_blocks))).repartition(n_blocks, "block")
+    one = F.sort_array(F.collect_list(F.struct("symbol", "days", "returns")))
+    blocks = stored(dealt.groupBy("block").agg(one.alias("s")).select(
+        "block", F.col("s.symbol").alias("symbols"), F.col("s.days").alias("days"), F.col("s.returns").alias("returns")), "return-blocks")
+    found = block_pairs(blocks).mapInPandas(
         _best_peers(k, min_days), "symbol string, peer string, n_days long, correlation double, score double")
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("score"), "peer"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select(
