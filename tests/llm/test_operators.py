@@ -301,6 +301,14 @@ def test_vector_searches_stay_bounded(spark):
     assert max(r["count"] for r in parts) <= vector_links.BLOCKS
 
 
+def test_vectors_are_not_copied_for_every_shard(spark, tmp_path):
+    spark.range(9).selectExpr("3 AS size", "int(id) AS shard", "9 AS shards", "binary('') AS ids", "binary('') AS copies",
+                              "binary('') AS vectors").write.parquet(str(tmp_path / "blocks"))
+    found = vector_links.searches(spark.read.parquet(str(tmp_path / "blocks")))
+    assert found.count() == 81
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_toxic_documents_are_caught(spark):
     # Made up for the test: three of these words make a document toxic.
     bad = ["blarg", "snorfle", "grumpf", "zwack", "quibber", "drelk", "morfin", "skrant"]
