@@ -440,7 +440,8 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
 def load_warehouse_into(spark: SparkSession, folder: str, root: str) -> DataFrame:
     listing_ids = warehouse.listing_with_ids(read_listing_master(spark, folder),
                                              read_profile_pages(spark, folder))
-    return warehouse.load_warehouse(spark, listing_ids, history(spark, folder), root)
+    # Loaded and set-aside rows both come from the history, which is computed once.
+    return warehouse.load_warehouse(spark, listing_ids, stored(spark, stocks_historical=history(spark, folder)), root)
 
 
 def incremental_refresh(spark: SparkSession, folder: str, last_refresh: str = "2025-12-31") -> DataFrame:

@@ -91,3 +91,11 @@ def test_incremental_refresh_equals_fresh_reports(spark, small):
         assert_same_rows(W.read_table(spark, root, "stocks_list"), listing)
         for name, rows in fresh.items():
             assert_same_rows(W.read_table(spark, root, name), rows)
+
+
+def test_history_is_computed_once_for_both_tables(spark, small, monkeypatch):
+    given = []
+    monkeypatch.setattr(W, "load_warehouse", lambda spark, listing, history, root: given.append(history))
+    runs.load_warehouse(spark, small)
+    plan = given[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange" not in plan
