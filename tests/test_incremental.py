@@ -30,6 +30,19 @@ def test_upsert_equals_rebuild(spark, medium):
     assert_same_rows(untouched_after, list(untouched_before.itertuples(index=False, name=None)), rel=0.0)
 
 
+def test_merge_stores_rows_from_the_first_delivered_date(spark, small):
+    raw = read_raw_bars(spark, small)
+    store = I.HistoryStore(spark, new_work_dir(spark, "t-tail"))
+    days = [r.Date for r in raw.where("symbol = 'HTQ'").select("Date").distinct().orderBy(F.desc("Date")).limit(40).collect()]
+    late = (F.col("symbol") == "HTQ") & F.col("Date").isin(days[0], days[30])
+    store.replace(I.stored_rows(raw.where(~late)))
+    store.merge(raw.where(late & (F.col("Date") == days[0])))
+    store.merge(raw.where(late & (F.col("Date") == days[30])))
+    written = [spark.read.parquet(f"{store.rows.path}/base=1/change={n}").count() for n in (1, 2)]
+    assert written == [1, 31]
+    assert_same_rows(store.table(), H.build_history(raw), rel=0.0)
+
+
 def test_resumed_load_equals_rebuild(spark, small):
     raw = read_raw_bars(spark, small)
     store = I.HistoryStore(spark, new_work_dir(spark, "t-resume"))
