@@ -11,7 +11,7 @@ from marketbars import schemas
 from marketbars.plans import staging
 from marketbars.session import new_work_dir
 from marketbars.sinks.files import write_symbol_parquet
-from marketbars.sources.files import scan_parquet
+from marketbars.sources.files import scan_parquet, scan_price_files
 from marketbars.sources.tables import add_columns, query_tables, read_listing
 
 
@@ -104,3 +104,17 @@ def test_price_files_leave_out_the_listing(spark, listing, history):
     folder = new_work_dir(spark, "t-run-folder")
     staging.stage_listing_csv(listing, folder)
     assert_same_rows(staging.stage_history_csv(history, folder), history, rel=0.0)
+
+
+def test_price_files_are_listed_with_their_folder(spark, tmp_path):
+    header = ",".join(schemas.STOCKS_HISTORICAL.names)
+    for i in range(40):  # made-up prices
+        (tmp_path / f"S{i}.csv").write_text(f"{header}\nS{i},2024-01-02,1.0,1.0,1.0,1.0,5,5,,,0.0\n")
+    (tmp_path / "stock_list.csv").write_text("symbol,name\nS0,Zero\n")
+    spark.sparkContext.setJobGroup("price-files", "no job may list single files")
+    try:
+        rows = scan_price_files(spark, str(tmp_path), schemas.STOCKS_HISTORICAL)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("price-files")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(r.symbol for r in rows.collect()) == sorted(f"S{i}" for i in range(40))
