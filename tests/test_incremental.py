@@ -162,3 +162,23 @@ def test_append_equals_rebuild_of_new_rows(spark, small):
 ])
 def test_append_jobs_match_oracle(spark, medium, fn, sql):
     assert_same_rows(fn(read_raw_bars(spark, medium)), oracle(medium, sql))
+
+
+def test_known_table_is_read_without_a_job(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "t-known"), ["symbol"], since="date")
+    rows = spark.createDataFrame([("A", dt.date(2024, 1, 2), 1.0), ("A", dt.date(2024, 1, 3), 2.0)],
+                                 "symbol string, date date, open double")
+    table.replace(rows)
+    table.read()
+    table.change(rows.where("open > 1").withColumn("open", F.lit(3.0)))
+    context = spark.sparkContext
+    context.setJobGroup("known-table", "reading a table that was read before")
+    try:
+        stored = table.read()
+        assert list(context.statusTracker().getJobIdsForGroup("known-table")) == []
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(r.open for r in stored.collect()) == [1.0, 3.0]
+    # A new base may have other columns.
+    table.replace(rows.withColumn("close", F.lit(4.0)))
+    assert table.read().columns == ["symbol", "date", "open", "close"]
