@@ -91,3 +91,11 @@ def test_merge_writes_only_touched_symbols(spark, small):
     store.merge(raw.where(F.col("symbol") == symbol))
     written = spark.read.parquet(f"{store.rows.path}/base=1/change=1")
     assert [r.symbol for r in written.select("symbol").distinct().collect()] == [symbol]
+
+
+def test_replay_moves_bars_twice(spark, small):
+    from marketbars.plans import incremental as I
+    top = tree(I.replay_daily_appends(read_raw_bars(spark, small)))
+    assert top.count("Exchange") == 2
+    # Repeats are dropped before the lower exchange.
+    assert "WindowGroupLimit" in top.split("Exchange")[-1]
