@@ -99,3 +99,17 @@ def test_replay_moves_bars_twice(spark, small):
     assert top.count("Exchange") == 2
     # Repeats are dropped before the lower exchange.
     assert "WindowGroupLimit" in top.split("Exchange")[-1]
+
+
+def test_append_leaves_stored_rows_in_place(spark, small):
+    from marketbars.plans import incremental as I
+    raw = read_raw_bars(spark, small)
+    path = new_work_dir(spark, "t-append-plan")
+    H.build_history(raw).write.parquet(path)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        top = tree(I.append_to(spark.read.parquet(path), raw))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin LeftSemi" in top
